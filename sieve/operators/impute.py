@@ -87,9 +87,11 @@ def impute_group_mean(df: DataFrame, col: str, by: list[str], out: str) -> DataF
     execution broadcasts them when they are small and splits a hot group's
     partition when they are not.
     """
+    keys = {k: f"_key{i}" for i, k in enumerate(by)}
     means = df.groupBy(*by).agg(F.avg(nan_to_null(col)).alias("_group_mean"))
-    joined = df.join(means, [df[k].eqNullSafe(means[k]) for k in by], "left")
-    joined = joined.select(*[df[c] for c in df.columns], "_group_mean")
+    means = means.select(*[F.col(k).alias(a) for k, a in keys.items()], "_group_mean")
+    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in keys.items()]
+    joined = df.join(means, cond, "left").drop(*keys.values())
     return joined.withColumn(out, F.coalesce(nan_to_null(col), F.col("_group_mean"))).drop("_group_mean")
 
 
