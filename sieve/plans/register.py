@@ -842,3 +842,71 @@ def register_study(spark: SparkSession, root: str) -> DataFrame:
         F.lit("valid_ages").alias("section"), F.col("crime").alias("group"), F.col("sex").alias("item"), F.col("valid_ages").cast("double").alias("value")
     )
     return cohorts.unionByName(top).unionByName(term).unionByName(rep).unionByName(ages)
+
+
+# ---------------------------------------------------------------- loading
+
+
+def ingest_register_volumes(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load register volume files as they arrive and export them as Parquet, each record exactly once.
+
+    Files are picked up by a file stream with every column read as text;
+    the Parquet file sink records committed files in its own log, and the
+    checkpoint records which input files were loaded, so a restart skips
+    them and a failed batch leaves no visible output.
+    """
+    from sieve.sources.schemas import REGISTER
+    from sieve.sources.tables import table_pattern
+    from sieve.streaming.sinks import run_to_end
+    from sieve.streaming.sources import read_arriving_files
+
+    work = work or fresh_dir(spark, "register_volumes")
+    stream = read_arriving_files(spark, table_pattern(root, "captives"), REGISTER, "parquet", max_files_per_trigger)
+    query = (
+        stream.writeStream.queryName("ingest_register_volumes").format("parquet").option("path", f"{work}/export")
+        .option("checkpointLocation", f"{work}/checkpoints/ingest_register_volumes")
+    )
+    run_to_end(query)
+    return spark.read.parquet(f"{work}/export").select(*REGISTER_COLUMNS)
+
+
+def clean_register_table(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = AUDIT_AS_OF,
+    jdbc_url: str | None = None,
+    source_table: str = "captives",
+    clean_table: str = "captives_clean",
+    quarantine_table: str = "captives_quarantine",
+    properties: dict | None = None,
+    partitions: int = 16,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Extract the register, clean it, and load clean and quarantined records into two tables.
+
+    With ``jdbc_url`` the register is read from ``source_table`` in
+    ``partitions`` parallel range reads over the hash of ``record_session``
+    and both results are written back with JDBC; otherwise the Parquet
+    register under ``root`` is read and both tables are written as Parquet
+    under ``out_root``. Clean records are the typed documents of records that
+    break no quality rule; quarantined records are the raw rows with their
+    rules. Returns every record typed, with ``flags`` and ``quarantined``.
+    """
+    if jdbc_url:
+        bounds = [f"abs(hashtext(record_session)) % {partitions} = {i}" for i in range(partitions)]
+        raw = spark.read.jdbc(jdbc_url, source_table, predicates=bounds, properties=properties or {})
+    else:
+        raw = register(spark, root)
+    out_root = out_root or fresh_dir(spark, "clean_register_table")
+    flagged = spark.read.parquet(write_parquet(flag_register(raw, as_of), f"{out_root}/_flagged"))
+    typed = typed_register(flagged.drop("flags")).join(flagged.select("record_session", "flags"), "record_session")
+    typed = typed.withColumn("quarantined", F.size("flags") > 0)
+    clean = typed.where(~F.col("quarantined")).drop("flags", "quarantined", "record_session")
+    held = flagged.where(F.size("flags") > 0).withColumn("flags", F.concat_ws(";", "flags"))
+    if jdbc_url:
+        clean.write.mode("overwrite").jdbc(jdbc_url, clean_table, properties=properties or {})
+        held.write.mode("overwrite").jdbc(jdbc_url, quarantine_table, properties=properties or {})
+    else:
+        write_parquet(clean, f"{out_root}/{clean_table}")
+        write_parquet(held, f"{out_root}/{quarantine_table}")
+    return typed
