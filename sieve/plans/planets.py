@@ -25,6 +25,7 @@ from sieve.functions.scores import (
 from sieve.operators.impute import impute_group_mean
 from sieve.operators.ranking import top_k
 from sieve.operators.stats import SUMMARY_FIELDS, describe, least_squares, linear_prediction, summary_aggs, summary_row
+from sieve.session import fresh_dir
 from sieve.sources import read_csv, read_json_array, read_table
 from sieve.sources.schemas import PLANETS_A, PLANETS_B
 
@@ -198,8 +199,8 @@ FROM ({_HAB_SQL})
 def habitability_scores(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Component and weighted habitability scores per planet, with screen and candidate flags.
 
-    With ``out_root``, the screened planets and the candidate planets are
-    also written as two separate Parquet outputs.
+    The screened planets and the candidate planets are also written as two
+    separate Parquet outputs under ``out_root`` (a fresh folder by default).
     """
     scored = with_scores(catalogue_a(spark, root)).select(
         "exoplanet_name",
@@ -211,9 +212,9 @@ def habitability_scores(spark: SparkSession, root: str, out_root: str | None = N
         passes_screen().alias("passes_screen"),
         F.coalesce(F.col("habitability_score") > 0.75, F.lit(False)).alias("candidate"),
     )
-    if out_root:
-        scored.where("passes_screen").write.mode("overwrite").parquet(f"{out_root}/screened")
-        scored.where("candidate").write.mode("overwrite").parquet(f"{out_root}/candidates")
+    out_root = out_root or fresh_dir(spark, "habitability")
+    scored.where("passes_screen").write.mode("overwrite").parquet(f"{out_root}/screened")
+    scored.where("candidate").write.mode("overwrite").parquet(f"{out_root}/candidates")
     return scored
 
 

@@ -274,14 +274,14 @@ WHOLE_COLUMNS = ["height", "number_of_children", "prison_term_day"]
 def typed_register(df: DataFrame) -> DataFrame:
     """Trimmed text with placeholders as NULL, dates as ISO text, whole numbers and the amount.
 
-    ``age`` is the id year minus the year prefix of the trimmed birth text
+    ``age`` is the trimmed id's year minus the year prefix of the trimmed birth text
     (0 when unreadable); ``ransom`` reads ``ransome`` with a decimal comma,
     0 when missing.
     """
     cleaned = {c: F.when(~is_sentinel(c), strip(c)) for c in DOCUMENT_TEXT_COLUMNS}
     out = df.select(
         *[cleaned[c].alias(c) for c in DOCUMENT_TEXT_COLUMNS],
-        year_prefix_difference("id", strip("date_of_birth")).alias("age"),
+        year_prefix_difference(strip("id"), strip("date_of_birth")).alias("age"),
         F.coalesce(parse_decimal_comma("ransome"), F.lit(0.0)).alias("ransom"),
         "record_session",
     )
