@@ -36,17 +36,20 @@ def violation_counts(flagged: DataFrame, names: list[str], flags: str = "flags")
     return one.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
 
 
-def flag_repeated(df: DataFrame, keys: list, out: str, null_safe: bool = True) -> DataFrame:
+def flag_repeated(df: DataFrame, keys: list, out: str, null_safe: bool = True, counted: DataFrame | None = None) -> DataFrame:
     """Adds boolean ``out``: the row's key combination occurs in more than one row.
 
     ``keys`` are column names or (name, Column) pairs. Missing keys equal
-    each other when ``null_safe``.
+    each other when ``null_safe``. ``counted`` (default ``df``) is the frame
+    whose rows are counted; passing the unjoined base lets several flags
+    share one scan instead of stacking joins.
     """
     named = [(k, F.col(k)) if isinstance(k, str) else k for k in keys]
     tmp = [f"_rk{i}" for i in range(len(named))]
     keyed = df.withColumns({t: c for t, (_, c) in zip(tmp, named)})
+    source = (counted if counted is not None else df).select(*[c.alias(t) for t, (_, c) in zip(tmp, named)])
     repeated = (
-        keyed.groupBy(*tmp)
+        source.groupBy(*tmp)
         .agg(F.count("*").alias("_n"))
         .where(F.col("_n") > 1)
         .select(*[F.col(t).alias(t + "_r") for t in tmp], F.lit(True).alias(out))

@@ -87,9 +87,9 @@ def flag_register(df: DataFrame, as_of: dt.date = AUDIT_AS_OF) -> DataFrame:
     df = df.withColumns(typed_columns())
     as_of_col = F.lit(as_of).cast("date")
     age = age_in_years(F.col("_birth"), as_of_col)
-    df = df.withColumn("_age", age)
-    df = flag_repeated(df, ["id"], "_dup_id", null_safe=True)
-    df = flag_repeated(df, ["name", "_birth", "crime"], "_dup_record", null_safe=True)
+    base = df.withColumn("_age", age)
+    df = flag_repeated(base, ["id"], "_dup_id", null_safe=True, counted=base)
+    df = flag_repeated(df, ["name", "_birth", "crime"], "_dup_record", null_safe=True, counted=base)
     term_days = days_between(F.col("_begin"), F.col("_expiry"))
     rules = [
         ("negative_age", F.col("_age") < 0),
