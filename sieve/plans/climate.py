@@ -131,10 +131,32 @@ FROM k, best, m
 """
 
 
+def cleaning_stats(kept: DataFrame) -> DataFrame:
+    """One row with every fill value, from one pass over the kept rows.
+
+    Rows are reduced per location to counts and sums (partial aggregation,
+    so a location with a large share of rows costs nothing extra), then the
+    per-location rows give both the measure means and the commonest location
+    (most rows; ties to the smallest name in binary order).
+    """
+    per_location = kept.groupBy("location").agg(
+        F.count("*").alias("_n"),
+        *[F.sum(m).alias(f"_s_{m}") for m in MEASURES],
+        *[F.count(m).alias(f"_c_{m}") for m in MEASURES],
+    )
+    order = F.when(F.col("location").isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col("location").alias("l")))
+    return per_location.agg(
+        *[(F.sum(f"_s_{m}") / F.sum(f"_c_{m}")).alias(f"_fill_{m}") for m in MEASURES],
+        F.min_by("location", order).alias("_fill_location"),
+    )
+
+
 def clean(df: DataFrame) -> DataFrame:
     """Drop rows without a valid time first, then fill measures with means and locations with the mode."""
     kept = df.where(F.col("time").isNotNull())
-    return impute_most_frequent(impute_mean(kept, MEASURES), "location").select(*COLUMNS)
+    stats = cleaning_stats(kept)
+    fills = {c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in ["location", *MEASURES]}
+    return kept.crossJoin(F.broadcast(stats)).withColumns(fills).select(*COLUMNS)
 
 
 def clean_observations(

@@ -14,7 +14,7 @@ from sieve.functions import from_epoch_ms, nan_to_null
 from sieve.operators.aggregate import weekly_means
 from sieve.operators.ranking import top_k
 from sieve.session import fresh_dir
-from sieve.sources import append_table, read_table, write_parquet
+from sieve.sources import read_table, write_parquet
 
 READING = ["time", "location", "depth", "temperature"]
 
@@ -193,24 +193,23 @@ def temperature_marts(
 ) -> DataFrame:
     """Merge both feeds once and publish three marts: warm areas, stable areas and warm cells.
 
-    The merged readings are written once and shared by the marts (a written
-    table survives the loss of executors and is not recomputed per mart).
-    All statistics come from one grouping-sets aggregation (one shuffle):
-    per (location, depth) and per location. Each mart replaces its last copy
-    under ``out_root/marts/mart=<mart>`` (one write job) and is appended to ``warehouse_root/<mart>``.
+    The feeds are stacked and de-duplicated once, and every statistic of the
+    three marts comes from one grouping-sets aggregation over that result
+    (per (location, depth) and per location), so the merge is shared
+    without being stored. The marts are written in one job, each to its own
+    folder ``out_root/marts/mart=<mart>`` replacing the last copy, and
+    appended to their own warehouse tables ``warehouse_root/mart=<mart>``.
     Returns the three marts, read back from where they were published.
     """
     out_root = out_root or fresh_dir(spark, "temperature_marts")
     warehouse_root = warehouse_root or f"{out_root}/warehouse"
-    merged_path = write_parquet(merge_feeds(feed_a(spark, root), feed_b(spark, root)), f"{out_root}/_merged")
-    merged = spark.read.parquet(merged_path).where(F.col("location").isNotNull())
+    merged = merge_feeds(feed_a(spark, root), feed_b(spark, root)).where(F.col("location").isNotNull())
 
     stats = merged.rollup("location", "depth").agg(
         F.avg("temperature").alias("mean"),
         F.stddev_samp("temperature").alias("std"),
         F.grouping_id().alias("level"),
     )
-    stats = stats.where(F.col("level") < 3)
     by_location = stats.where(F.col("level") == 1)
     by_cell = stats.where((F.col("level") == 0) & F.col("depth").isNotNull())
     marts = {
@@ -229,6 +228,6 @@ def temperature_marts(
         mart = mart.select(F.lit(name).alias("mart"), "location", "depth", "value")
         all_marts = mart if all_marts is None else all_marts.unionByName(mart)
     marts_path = write_parquet(all_marts, f"{out_root}/marts", partition_by=["mart"])
-    for name in marts:
-        append_table(spark.read.parquet(f"{marts_path}/mart={name}"), f"{warehouse_root}/{name}")
-    return spark.read.parquet(marts_path).select("mart", "location", "depth", "value")
+    published = spark.read.parquet(marts_path)
+    published.write.mode("append").partitionBy("mart").parquet(warehouse_root)
+    return published.select("mart", "location", "depth", "value")

@@ -36,4 +36,4 @@ def test_marts_are_published_per_mart(spark, sf001, scratch):
     out = ocean.temperature_marts(spark, sf001, out_root=scratch + "/m", warehouse_root=scratch + "/w")
     marts = {r.mart for r in out.select("mart").distinct().collect()}
     for m in marts:
-        assert spark.read.parquet(f"{scratch}/w/{m}").count() == out.where(F.col("mart") == m).count()
+        assert spark.read.parquet(f"{scratch}/w/mart={m}").count() == out.where(F.col("mart") == m).count()
