@@ -27,9 +27,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Layouts that Spark's own string-to-timestamp cast reads exactly, with the
+# pattern a value must match first (the cast alone also accepts other forms).
+_CAST_LAYOUTS = {
+    "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
+    "yyyy-MM-dd'T'HH:mm": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$",
+}
+
+
 def parse_timestamp(c, fmt: str) -> Column:
-    """Strict parse with one layout; impossible or malformed text gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    """Strict parse with one layout; impossible or malformed text gives NULL.
+
+    For the ISO layouts above, a pattern check followed by the cast is used:
+    it gives the same values as the formatter-based parse and is cheaper.
+    """
+    c = _col(c)
+    if fmt in _CAST_LAYOUTS:
+        return F.when(c.rlike(_CAST_LAYOUTS[fmt]), c.try_cast("timestamp"))
+    return F.try_to_timestamp(c, F.lit(fmt))
 
 
 def parse_date_lenient(c, formats=REGISTER_DATE_FORMATS) -> Column:
