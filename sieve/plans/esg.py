@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sieve.functions import round_half_even
 from sieve.operators.aggregate import count_if, share_of_group, zscores_of_group_means
 from sieve.operators.ids import global_position
+from sieve.operators.joins import left_join_facts
 from sieve.operators.ranking import top_fraction, top_k
 from sieve.sources import read_table
 
@@ -33,8 +34,12 @@ def emissions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def joined(spark: SparkSession, root: str) -> DataFrame:
-    """Every company with each of its reports; companies without reports appear once with NULLs."""
-    return scores(spark, root).join(emissions(spark, root), "company_id", "left")
+    """Every company with each of its reports; companies without reports appear once with NULLs.
+
+    Planned as an inner join plus the companies without reports, so a
+    company holding a large share of the reports does not become one task.
+    """
+    return left_join_facts(scores(spark, root), emissions(spark, root), "company_id")
 
 
 ESG_EMISSIONS_JOIN_SQL = """
@@ -235,11 +240,10 @@ WHERE st.industry_std > 0 AND (j.total_emissions_tons - st.industry_mean) / st.i
 
 def emission_peer_outliers(spark: SparkSession, root: str, z: float = 2.0) -> DataFrame:
     """Reports whose emissions are more than ``z`` industry deviations above the industry mean."""
-    rows = (
-        scores(spark, root)
-        .where(F.col("industry").isNotNull())
-        .select("company_id", "industry")
-        .join(emissions(spark, root).select("company_id", "year", "total_emissions_tons"), "company_id", "left")
+    rows = left_join_facts(
+        scores(spark, root).where(F.col("industry").isNotNull()).select("company_id", "industry"),
+        emissions(spark, root).select("company_id", "year", "total_emissions_tons"),
+        "company_id",
     )
     stats = rows.groupBy("industry").agg(
         F.avg("total_emissions_tons").alias("industry_mean"),

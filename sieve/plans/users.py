@@ -136,8 +136,8 @@ def merge_users(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFr
     take the source status and a new id; unmatched source rows are inserted
     with email ``unknown`` and a new id; other target rows are unchanged.
     New ids continue after the largest target id in (full_name, old target
-    id, source id) order. A missing status becomes ``tbd``. Presence
-    markers tell which side a joined row came from, since a NULL key cannot.
+    id, source id) order. A missing status becomes ``tbd``. A presence
+    marker tells matched rows apart, since a NULL key cannot.
     """
     counts = source.groupBy("full_name").agg(F.count("*").alias("_n"))
     checked = source.join(counts, source["full_name"].eqNullSafe(counts["full_name"]), "left").select(source["*"], "_n")
@@ -146,25 +146,37 @@ def merge_users(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFr
 
     t = target.select(
         F.col("id").alias("t_id"), F.col("full_name").alias("t_name"), "email",
-        F.col("created_at").alias("t_created"), F.col("status").alias("t_status"), F.lit(True).alias("in_t"),
+        F.col("created_at").alias("t_created"), F.col("status").alias("t_status"),
     )
     s = accepted.select(
         F.col("id").alias("s_id"), F.col("full_name").alias("s_name"),
         F.col("created_at").alias("s_created"), F.col("status").alias("s_status"), F.lit(True).alias("in_s"),
     )
-    j = t.join(s, F.col("t_name") == F.col("s_name"), "full_outer")
-    in_t = F.coalesce(F.col("in_t"), F.lit(False))
+    # The full outer join is planned as target LEFT JOIN source (each source name occurs once, so a
+    # name repeated across many target rows can be split by adaptive execution) plus the source rows
+    # whose name no target row has (anti join against the distinct target names).
+    kept = t.join(s, F.col("t_name") == F.col("s_name"), "left")
     in_s = F.coalesce(F.col("in_s"), F.lit(False))
-    rows = j.select(
-        in_t.alias("in_t"),
+    from_target = kept.select(
         in_s.alias("in_s"),
         "t_id",
         "s_id",
-        F.coalesce("t_name", "s_name").alias("full_name"),
-        F.when(in_t, F.col("email")).otherwise(F.lit("unknown")).alias("email"),
+        F.col("t_name").alias("full_name"),
+        "email",
         F.when(in_s, F.col("s_status")).otherwise(F.col("t_status")).alias("status"),
-        F.when(in_t, F.col("t_created")).otherwise(F.col("s_created")).alias("created_at"),
+        F.col("t_created").alias("created_at"),
     )
+    names = target.select(F.col("full_name").alias("_name")).where(F.col("_name").isNotNull()).distinct()
+    inserted = s.join(names, F.col("s_name") == F.col("_name"), "left_anti").select(
+        F.lit(True).alias("in_s"),
+        F.lit(None).cast("long").alias("t_id"),
+        "s_id",
+        F.col("s_name").alias("full_name"),
+        F.lit("unknown").alias("email"),
+        F.col("s_status").alias("status"),
+        F.col("s_created").alias("created_at"),
+    )
+    rows = from_target.unionByName(inserted)
     unchanged = rows.where(~F.col("in_s")).select(F.col("t_id").alias("id"), "full_name", "email", "status", "created_at")
     renumber = rows.where(F.col("in_s"))
     start = target.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
