@@ -666,3 +666,32 @@ def compliance_report(spark: SparkSession, root: str) -> DataFrame:
         "governance_z_score",
         "total_budget_million",
     )
+
+
+COMPLIANCE_TREND_BY_INDUSTRY_SQL = """
+WITH c AS (
+  SELECT s.industry, e.year,
+         sum(CASE WHEN e.reporting_compliance = 'No' THEN 1 ELSE 0 END) / count(*) AS rate
+  FROM esg_scores s JOIN carbon_emissions e ON s.company_id = e.company_id
+  WHERE s.industry IS NOT NULL AND e.year IS NOT NULL GROUP BY 1, 2
+)
+SELECT industry, CASE WHEN count(*) >= 2 THEN regr_slope(rate, year) END AS slope, count(*) AS years,
+       CAST(min(year) AS INTEGER) AS first_year, CAST(max(year) AS INTEGER) AS last_year
+FROM c GROUP BY industry
+"""
+
+
+def compliance_trend_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Whether non-compliance rises or falls: least-squares slope of the yearly rate per industry.
+
+    The yearly rate is the unrounded share of ``No`` among all reports of
+    the industry and year (as in ``compliance_crosstab``); ``slope`` is in
+    rate per year, NULL with fewer than two years.
+    """
+    per_year = compliance_crosstab(spark, root).withColumn("r", F.col("no_count") / F.col("total"))
+    return per_year.groupBy("industry").agg(
+        F.when(F.count("*") >= 2, F.regr_slope("r", "year")).alias("slope"),
+        F.count("*").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )

@@ -910,3 +910,57 @@ def clean_register_table(
         write_parquet(clean, f"{out_root}/{clean_table}")
         write_parquet(held, f"{out_root}/{quarantine_table}")
     return typed
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def crime_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Records per place of residence with its commonest crime, to see where offences concentrate.
+
+    One row per trimmed, non-empty place of residence: ``records`` (all its
+    records), ``crimes`` (distinct non-null crimes), ``top_crime`` (most
+    records; ties to the smallest name) and ``top_crime_records``. Counting
+    per (place, crime) first keeps every later step at one row per pair.
+    """
+    df = register(spark, root, ["place_of_residence", "crime"]).select(strip("place_of_residence").alias("place"), "crime")
+    df = df.where(F.col("place").isNotNull() & (F.col("place") != ""))
+    pairs = df.groupBy("place", "crime").agg(F.count("*").alias("n"))
+    order = F.when(F.col("crime").isNotNull(), F.struct((-F.col("n")).alias("n"), F.col("crime").alias("c")))
+    return pairs.groupBy("place").agg(
+        F.sum("n").cast("long").alias("records"),
+        F.count("crime").alias("crimes"),
+        F.min_by("crime", order).alias("top_crime"),
+        F.min_by("n", order).cast("long").alias("top_crime_records"),
+    )
+
+
+CRIME_HOTSPOTS_SQL = """
+WITH r AS (SELECT trim(place_of_residence) AS place, crime FROM captives
+           WHERE place_of_residence IS NOT NULL AND trim(place_of_residence) <> ''),
+p AS (SELECT place, crime, count(*) AS n FROM r GROUP BY ALL),
+t AS (SELECT place, crime, n, row_number() OVER (PARTITION BY place ORDER BY n DESC, crime) AS rk
+      FROM p WHERE crime IS NOT NULL)
+SELECT p.place, sum(p.n) AS records, count(p.crime) AS crimes, any_value(t.crime) AS top_crime,
+       any_value(t.n) AS top_crime_records
+FROM p LEFT JOIN t ON p.place = t.place AND t.rk = 1
+GROUP BY p.place
+"""
+
+
+def recidivism_by_literacy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of records belonging to returning offenders, per literacy level.
+
+    Persons are identified by exact name, parsed birth date and trimmed
+    birthplace (as in ``repeat_offender_flags``); a record counts as a
+    returning offender's when its person has more than one record. One row
+    per literacy value (exact text, NULL its own group): ``records``,
+    ``repeat_records`` and ``repeat_share``.
+    """
+    flags = repeat_offender_flags(spark, root)
+    lit = register(spark, root, ["record_session", "literacy"])
+    df = lit.join(flags, "record_session")
+    out = df.groupBy("literacy").agg(
+        F.count("*").alias("records"), F.sum(F.col("repeat_offender_flag").cast("long")).alias("repeat_records")
+    )
+    return out.withColumn("repeat_share", F.col("repeat_records") / F.col("records"))
