@@ -879,22 +879,26 @@ def clean_register_table(
     clean_table: str = "captives_clean",
     quarantine_table: str = "captives_quarantine",
     properties: dict | None = None,
-    partitions: int = 16,
+    predicates: list[str] | None = None,
     out_root: str | None = None,
 ) -> DataFrame:
     """Extract the register, clean it, and load clean and quarantined records into two tables.
 
-    With ``jdbc_url`` the register is read from ``source_table`` in
-    ``partitions`` parallel range reads over the hash of ``record_session``
-    and both results are written back with JDBC; otherwise the Parquet
+    With ``jdbc_url`` the register is read from ``source_table`` with one
+    parallel read per entry of ``predicates`` (disjoint WHERE conditions, for
+    example ``abs(hashtext(record_session)) % 16 = i`` on PostgreSQL; one
+    read when omitted) and both results are written back with JDBC,
+    replacing the tables of the previous run; otherwise the Parquet
     register under ``root`` is read and both tables are written as Parquet
     under ``out_root``. Clean records are the typed documents of records that
     break no quality rule; quarantined records are the raw rows with their
     rules. Returns every record typed, with ``flags`` and ``quarantined``.
     """
     if jdbc_url:
-        bounds = [f"abs(hashtext(record_session)) % {partitions} = {i}" for i in range(partitions)]
-        raw = spark.read.jdbc(jdbc_url, source_table, predicates=bounds, properties=properties or {})
+        if predicates:
+            raw = spark.read.jdbc(jdbc_url, source_table, predicates=predicates, properties=properties or {})
+        else:
+            raw = spark.read.jdbc(jdbc_url, source_table, properties=properties or {})
     else:
         raw = register(spark, root)
     out_root = out_root or fresh_dir(spark, "clean_register_table")

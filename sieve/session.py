@@ -38,9 +38,11 @@ def work_root(spark: SparkSession) -> str:
     that any executor can read what another wrote. Only when neither is set,
     as in a local session, a fresh local folder is created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if configured and not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    root = configured or current
     if not root:
         root = tempfile.mkdtemp(prefix="sieve-work-")
         spark.sparkContext.setCheckpointDir(root)
