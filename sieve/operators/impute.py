@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from sieve.functions import nan_to_null
+from sieve.operators.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -48,12 +49,12 @@ def impute_mean(df: DataFrame, cols: list[str] | None = None, stats_from: DataFr
 def impute_median(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Fill each numeric column with its exact median (mean of the middle two for even counts).
 
-    Exact medians keep one count per distinct value of the column while
-    aggregating; use approximate quantiles for columns with billions of
-    distinct values.
+    Medians come from ``exact_quantiles``, which bounds per-task memory for
+    columns with very many distinct values.
     """
     cols = cols or numeric_columns(df)
-    stats = df.agg(*[F.median(nan_to_null(c)).alias(f"_fill_{c}") for c in cols])
+    q = exact_quantiles(df, cols, [0.5])
+    stats = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q")[0])).alias(f"_fill_{c}") for c in cols])
     return _fill_from(df, stats, cols)
 
 

@@ -6,47 +6,52 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_FIELDS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+from sieve.operators.quantiles import exact_quantiles
 
+SUMMARY_FIELDS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+QUARTILES = [0.25, 0.5, 0.75]
 
-def summary_aggs(c: Column, prefix: str) -> list[Column]:
-    """count, mean, sample std, min, exact interpolated quartiles and max of one column."""
-    q = F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [
-        F.count(c).alias(f"{prefix}__count"),
-        F.avg(c).alias(f"{prefix}__mean"),
-        F.stddev_samp(c).alias(f"{prefix}__std"),
-        F.min(c).cast("double").alias(f"{prefix}__min"),
-        q.alias(f"{prefix}__q"),
-        F.max(c).cast("double").alias(f"{prefix}__max"),
-    ]
 
+def describe_columns(df: DataFrame, named: dict[str, Column], with_missing: bool = False) -> DataFrame:
+    """One row per labelled column: [missing,] count, mean, std, min, q25, q50, q75, max.
 
-def summary_row(prefix: str) -> list[Column]:
-    q = F.col(f"{prefix}__q")
-    return [
-        F.col(f"{prefix}__count").alias("count"),
-        F.col(f"{prefix}__mean").alias("mean"),
-        F.col(f"{prefix}__std").alias("std"),
-        F.col(f"{prefix}__min").alias("min"),
-        q[0].alias("q25"),
-        q[1].alias("q50"),
-        q[2].alias("q75"),
-        F.col(f"{prefix}__max").alias("max"),
+    Counts, means, deviations and extremes of every column come from one
+    global aggregation (partial per task, so rows are never shuffled); the
+    exact interpolated quartiles come from ``exact_quantiles`` and are joined
+    on the label (both sides hold one row per column).
+    """
+    keys = {label: f"c{i}" for i, label in enumerate(named)}
+    aggs = []
+    for label, c in named.items():
+        k, v = keys[label], c.cast("double")
+        aggs += [
+            F.count(v).alias(f"{k}__count"),
+            F.avg(v).alias(f"{k}__mean"),
+            F.stddev_samp(v).alias(f"{k}__std"),
+            F.min(v).alias(f"{k}__min"),
+            F.max(v).alias(f"{k}__max"),
+            (F.count("*") - F.count(v)).alias(f"{k}__missing"),
+        ]
+    one = df.agg(*aggs)
+    fields = ["count", "mean", "std", "min", "max", "missing"]
+    parts = [
+        F.struct(F.lit(label).alias("column_name"), *[F.col(f"{keys[label]}__{f}").alias(f) for f in fields])
+        for label in named
     ]
+    rows = one.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
+    q = exact_quantiles(df, named, QUARTILES)
+    out = rows.join(q, "column_name", "left")
+    lead = ["missing"] if with_missing else []
+    return out.select(
+        "column_name", *lead, "count", "mean", "std", "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max",
+    )
 
 
 def describe(df: DataFrame, cols: list[str], name: str = "column_name") -> DataFrame:
-    """One row per column: count, mean, std, min, q25, q50, q75, max (exact, interpolated).
-
-    A single global aggregation computes every statistic of every column
-    (partial per task), so rows are never shuffled; the one-row result is
-    then turned into one row per column.
-    """
-    keys = [f"c{i}" for i in range(len(cols))]
-    one = df.agg(*[a for c, k in zip(cols, keys) for a in summary_aggs(F.col(c).cast("double"), k)])
-    parts = [F.struct(F.lit(c).alias(name), *summary_row(k)) for c, k in zip(cols, keys)]
-    return one.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
+    """One row per column: count, mean, std, min, q25, q50, q75, max (exact, interpolated)."""
+    out = describe_columns(df, {c: F.col(c) for c in cols})
+    return out.withColumnRenamed("column_name", name) if name != "column_name" else out
 
 
 def least_squares(df: DataFrame, target: str, features: list[str]) -> tuple[float, np.ndarray] | None:

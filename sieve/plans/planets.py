@@ -24,7 +24,8 @@ from sieve.functions.scores import (
 )
 from sieve.operators.impute import impute_group_mean
 from sieve.operators.ranking import top_k
-from sieve.operators.stats import SUMMARY_FIELDS, describe, least_squares, linear_prediction, summary_aggs, summary_row
+from sieve.operators.quantiles import exact_quantiles
+from sieve.operators.stats import describe, describe_columns, least_squares, linear_prediction
 from sieve.session import fresh_dir
 from sieve.sources import read_csv, read_json_array, read_table
 from sieve.sources.schemas import PLANETS_A, PLANETS_B
@@ -127,11 +128,15 @@ def summarize_by_star_class(df: DataFrame) -> DataFrame:
     right-joined to the three-row label table.
     """
     classed = df.withColumn("star_class", bin_label("host_star_temperature_K", STAR_CLASS_EDGES, STAR_CLASS_LABELS))
-    stats = classed.where(F.col("star_class").isNotNull()).groupBy("star_class").agg(
+    classed = classed.where(F.col("star_class").isNotNull())
+    stats = classed.groupBy("star_class").agg(
         round_half_even(F.avg("planet_radius_earth_units"), 2).alias("mean_radius"),
-        round_half_even(F.median("orbital_period_days"), 2).alias("median_period"),
         round_half_even(F.max("water_presence_probability"), 2).alias("max_water"),
     )
+    medians = exact_quantiles(classed, ["orbital_period_days"], [0.5], by=["star_class"]).select(
+        "star_class", round_half_even(F.col("q")[0], 2).alias("median_period")
+    )
+    stats = stats.join(medians, "star_class", "left")
     spark = df.sparkSession
     labels = spark.createDataFrame(
         [(label, i + 1) for i, label in enumerate(STAR_CLASS_LABELS)], "star_class string, class_order int"
@@ -275,8 +280,9 @@ WHERE orbital_period_days IS NULL
 
 def drop_iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Drop rows whose value lies more than ``k`` IQRs outside the quartiles; NULLs stay."""
-    q = df.agg(F.percentile(col, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-    q = q.select(F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q3"))
+    q = exact_quantiles(df, [col], [0.25, 0.75]).agg(
+        F.max(F.col("q")[0]).alias("_q1"), F.max(F.col("q")[1]).alias("_q3")
+    )
     iqr = F.col("_q3") - F.col("_q1")
     keep = F.col(col).isNull() | (
         (F.col(col) >= F.col("_q1") - F.lit(k) * iqr) & (F.col(col) <= F.col("_q3") + F.lit(k) * iqr)
@@ -426,24 +432,11 @@ def holdout_mask(spark: SparkSession, root: str, seed: int = 42, star_temps: int
 
 
 def _report(df: DataFrame, measures: dict[tuple[str, str], str]) -> DataFrame:
-    """One row per (stage, measure): missing and the summary statistics, from one global aggregation."""
-    keys = {m: f"m{i}" for i, m in enumerate(measures)}
-    aggs = []
-    for m, c in measures.items():
-        col = F.col(c).cast("double")
-        aggs += summary_aggs(col, keys[m])
-        aggs.append((F.count("*") - F.count(col)).alias(f"{keys[m]}__missing"))
-    one = df.agg(*aggs)
-    parts = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(measure).alias("measure"),
-            F.col(f"{keys[(stage, measure)]}__missing").alias("missing"),
-            *summary_row(keys[(stage, measure)]),
-        )
-        for stage, measure in measures
-    ]
-    return one.select(F.explode(F.array(*parts)).alias("r")).select("r.*")
+    """One row per (stage, measure): missing and the summary statistics of its column."""
+    named = {f"{stage}|{measure}": F.col(c) for (stage, measure), c in measures.items()}
+    out = describe_columns(df, named, with_missing=True)
+    label = F.split(F.col("column_name"), r"\|")
+    return out.select(label[0].alias("stage"), label[1].alias("measure"), *[c for c in out.columns if c != "column_name"])
 
 
 def imputed(df: DataFrame, mass_features=MASS_FEATURES) -> DataFrame:

@@ -28,6 +28,7 @@ from sieve.functions import (
 )
 from sieve.functions.scores import bin_label, lookup
 from sieve.operators.quality import flag_repeated, flag_rules, violation_counts
+from sieve.operators.quantiles import exact_quantiles
 from sieve.operators.ranking import top_k, top_k_per_group
 from sieve.operators.sequence import consecutive_pairs
 from sieve.session import fresh_dir
@@ -616,9 +617,12 @@ FROM (SELECT education, {_TERM_SQL} AS term FROM captives) GROUP BY education
 def education_term_means(spark: SparkSession, root: str) -> DataFrame:
     """Records, mean and exact median term per education level (NULL is its own level)."""
     df = register(spark, root, ["education", "prison_term_day"]).withColumn("term", whole_number("prison_term_day"))
-    return df.groupBy("education").agg(
-        F.count("*").alias("records"), F.avg("term").alias("mean_term"), F.median("term").alias("median_term")
+    stats = df.groupBy("education").agg(F.count("*").alias("records"), F.avg("term").alias("mean_term"))
+    medians = exact_quantiles(df, ["term"], [0.5], by=["education"]).select(
+        F.col("education").alias("_e"), F.col("q")[0].alias("median_term")
     )
+    out = stats.join(medians, stats["education"].eqNullSafe(medians["_e"]), "left")
+    return out.select("education", "records", "mean_term", "median_term")
 
 
 def crime_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -672,8 +676,8 @@ WHERE coalesce(h <= 0, false) OR coalesce(term > 18250, false) OR coalesce(abs(r
 def register_median_outliers(spark: SparkSession, root: str, k: float = 5.0, max_term_days: int = 18250) -> DataFrame:
     """Records with an impossible height, a term over fifty years, or a ransom far from the median.
 
-    The median and the median absolute deviation are exact, each one global
-    aggregation joined back as a one-row broadcast.
+    The median and the median absolute deviation are exact
+    (``exact_quantiles``), each joined back as a one-row broadcast.
     """
     df = register(spark, root, ["record_session", "height", "prison_term_day", "ransome"]).select(
         "record_session",
@@ -681,9 +685,10 @@ def register_median_outliers(spark: SparkSession, root: str, k: float = 5.0, max
         whole_number("prison_term_day").alias("term"),
         parse_decimal_comma("ransome").alias("ransom"),
     )
-    m = df.agg(F.median("ransom").alias("_m"))
+    m = exact_quantiles(df, ["ransom"], [0.5]).agg(F.max(F.col("q")[0]).alias("_m"))
     with_m = df.crossJoin(F.broadcast(m))
-    mad = with_m.agg(F.median(F.abs(F.col("ransom") - F.col("_m"))).alias("_mad"))
+    dev = {"deviation": F.abs(F.col("ransom") - F.col("_m"))}
+    mad = exact_quantiles(with_m, dev, [0.5]).agg(F.max(F.col("q")[0]).alias("_mad"))
     out = with_m.crossJoin(F.broadcast(mad)).select(
         "record_session",
         F.coalesce(F.col("h") <= 0, F.lit(False)).alias("bad_height"),
