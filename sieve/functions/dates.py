@@ -47,12 +47,44 @@ def parse_timestamp(c, fmt: str) -> Column:
     return F.try_to_timestamp(c, F.lit(fmt))
 
 
+def _iso_date(y: Column, m: Column, d: Column) -> Column:
+    """A date from year, month and day text; impossible dates give NULL."""
+    return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0")).try_cast("date")
+
+
+# Each register layout as (shape pattern with year, month and day groups, group order).
+_DATE_SHAPES = {
+    "yyyy-MM-dd": (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3)),
+    "yyyy.MM.dd": (r"^([0-9]{4})\.([0-9]{2})\.([0-9]{2})$", (1, 2, 3)),
+    "dd.MM.yyyy": (r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})$", (3, 2, 1)),
+    "d.M.yyyy": (r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$", (3, 2, 1)),
+}
+
+
 def parse_date_lenient(c, formats=REGISTER_DATE_FORMATS) -> Column:
     """Trim, then try each layout in turn; the first that parses wins, else NULL.
 
     Independent of row order: every value is tried against the same list.
+    Known layouts are matched by shape and assembled into an ISO date that is
+    cast (an impossible date such as 30 February gives NULL); this gives the
+    same dates as the formatter-based parse without its cost on the many
+    values that fail a layout. Other layouts use the formatter.
     """
     t = strip(c)
+    tries = []
+    for f in formats:
+        if f in _DATE_SHAPES:
+            pattern, (yi, mi, di) = _DATE_SHAPES[f]
+            parts = [F.regexp_extract(t, pattern, i) for i in (yi, mi, di)]
+            tries.append(F.when(t.rlike(pattern), _iso_date(*parts)))
+        else:
+            tries.append(F.to_date(F.try_to_timestamp(t, F.lit(f))))
+    return F.coalesce(*tries)
+
+
+def parse_date_with_formatter(c, formats=REGISTER_DATE_FORMATS) -> Column:
+    """Reference form of ``parse_date_lenient`` using Spark's datetime formatter for every layout."""
+    t = strip(c)
     return F.coalesce(*[F.to_date(F.try_to_timestamp(t, F.lit(f))) for f in formats])
 
 

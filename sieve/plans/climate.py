@@ -244,10 +244,15 @@ WHERE time > TIMESTAMP '2024-12-29 00:00:00' - INTERVAL 3 DAY
 """
 
 
+def _wall_clock(t: dt.datetime) -> F.Column:
+    """A naive instant as a timestamp literal read in the session zone, like the parsed times."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+
+
 def recent_climate(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 12, 29), days: int = 3) -> DataFrame:
     """Observations strictly after ``as_of`` minus ``days`` (no upper bound), with the day of month."""
-    lower = as_of - dt.timedelta(days=days)
-    df = parsed(spark, root).where(F.col("time") > F.lit(lower))
+    lower = _wall_clock(as_of - dt.timedelta(days=days))
+    df = parsed(spark, root).where(F.col("time") > lower)
     return df.withColumn("day", F.dayofmonth("time"))
 
 
@@ -261,9 +266,10 @@ WHERE time >= TIMESTAMP '2024-12-31 00:00:00' - INTERVAL 3 MONTH AND time < TIME
 
 def recent_months_climate(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 12, 31), months: int = 3) -> DataFrame:
     """Observations from ``as_of`` minus ``months`` calendar months (inclusive) up to ``as_of`` (exclusive)."""
-    start = F.lit(as_of) - F.make_ym_interval(F.lit(0), F.lit(months))
+    end = _wall_clock(as_of)
+    start = end - F.make_ym_interval(F.lit(0), F.lit(months))
     df = parsed(spark, root)
-    return df.where((F.col("time") >= start) & (F.col("time") < F.lit(as_of)))
+    return df.where((F.col("time") >= start) & (F.col("time") < end))
 
 
 MONTHLY_TEMPERATURE_PIVOT_SQL = """

@@ -29,3 +29,18 @@ def test_whole_number_and_prefixes(spark):
     got = df.select(whole_number("t").alias("w"), year_prefix_difference("id", "b").alias("a")).collect()
     assert [r.w for r in got] == [12, None, -1, None]
     assert [r.a for r in got] == [37, 0, 0, 1746]
+
+
+def test_lenient_dates_equal_formatter_on_register(spark, data_dir):
+    from sieve.functions.dates import parse_date_lenient, parse_date_with_formatter
+
+    for sf in ["sf0.01", "odd"]:
+        df = spark.read.parquet(f"{data_dir}/{sf}/captives.parquet")
+        texts = df.select(F.explode(F.array("date_of_birth", "sentence_begins", "sentence_expires")).alias("s"))
+        # Made-up edge cases for the test.
+        extra = spark.createDataFrame(
+            [("29.2.1900",), ("29.02.1904",), ("1.13.1900",), ("00.01.1900",), ("1900-02-29",), ("1904.02.29",), ("123.1.1900",), ("1.1.19000",)], "s string"
+        )
+        texts = texts.unionByName(extra)
+        diff = texts.where(~parse_date_lenient("s").eqNullSafe(parse_date_with_formatter("s")))
+        assert diff.count() == 0, diff.limit(5).collect()
