@@ -22,6 +22,7 @@ from sieve.functions.scores import (
     proximity_score,
     weighted_sum,
 )
+from sieve.operators.filters import all_above
 from sieve.operators.impute import impute_group_mean
 from sieve.operators.ranking import top_k
 from sieve.operators.quantiles import exact_quantiles
@@ -171,10 +172,7 @@ def with_scores(df: DataFrame) -> DataFrame:
 
 
 def passes_screen() -> F.Column:
-    cond = F.lit(True)
-    for name, floor in SCREEN_FLOORS.items():
-        cond = cond & (F.col(name) > F.lit(floor))
-    return F.coalesce(cond, F.lit(False))
+    return all_above(SCREEN_FLOORS)
 
 
 _SCORES_SQL = """

@@ -27,12 +27,15 @@ from sieve.functions import (
     year_prefix_difference,
 )
 from sieve.functions.scores import bin_label, lookup
+from sieve.operators.filters import differs, filter_in, filter_range, null_outside
 from sieve.operators.quality import flag_repeated, flag_rules, violation_counts
 from sieve.operators.quantiles import exact_quantiles
 from sieve.operators.ranking import top_k, top_k_per_group
 from sieve.operators.sequence import consecutive_pairs
 from sieve.session import fresh_dir
-from sieve.sources import read_table, write_csv, write_json, write_parquet
+from sieve.sources import read_table, write_csv, write_parquet
+from sieve.sources.documents import as_documents, write_documents
+from sieve.sources.jdbc import read_jdbc, write_jdbc
 from sieve.sources.schemas import REGISTER_COLUMNS
 
 AUDIT_COLUMNS = ["username", "record_session", "created_at"]
@@ -97,7 +100,7 @@ def flag_register(df: DataFrame, as_of: dt.date = AUDIT_AS_OF) -> DataFrame:
         ("unrealistic_age", F.col("_age") > 120),
         ("missing_crime", F.col("crime").isNull() & F.col("_begin").isNotNull()),
         ("sentence_order_issue", F.col("_begin") > F.col("_expiry")),
-        ("prison_term_mismatch", F.coalesce(F.col("_term") != term_days, F.lit(True))),
+        ("prison_term_mismatch", differs(F.col("_term"), term_days)),
         ("future_birthdates", F.col("_birth") > as_of_col),
         ("future_sentences", F.col("_begin") > as_of_col),
         ("missing_places", F.col("place_of_birth").isNull() | F.col("place_of_residence").isNull()),
@@ -334,12 +337,8 @@ def register_documents(spark: SparkSession, root: str, index: str = "register",
     out_path = out_path or fresh_dir(spark, "register_documents")
     staged = spark.read.parquet(write_parquet(docs, f"{out_path}/_typed"))
     ok = F.col("id").isNotNull() & F.col("volume").isNotNull()
-    envelope = staged.where(ok).select(
-        F.lit(index).alias("_index"),
-        F.sha2(F.col("record_session"), 256).alias("_id"),
-        F.struct(*DOCUMENT_COLUMNS).alias("_source"),
-    )
-    write_json(envelope, f"{out_path}/documents", keep_nulls=True)
+    envelope = as_documents(staged.where(ok), index, F.sha2(F.col("record_session"), 256), DOCUMENT_COLUMNS)
+    write_documents(envelope, f"{out_path}/documents")
     write_parquet(staged.where(~ok), f"{out_path}/rejected")
     return staged.select(*DOCUMENT_COLUMNS)
 
@@ -349,7 +348,7 @@ def register_documents(spark: SparkSession, root: str, index: str = "register",
 
 def studied(df: DataFrame, lo: int = 6, hi: int = 100) -> DataFrame:
     """Records with sex ``f`` or ``n`` and a study age strictly between ``lo`` and ``hi``."""
-    return df.withColumn("age", study_age()).where(F.col("sex").isin("f", "n") & (F.col("age") > lo) & (F.col("age") < hi))
+    return filter_range(filter_in(df.withColumn("age", study_age()), "sex", ["f", "n"]), "age", lo, hi)
 
 
 
@@ -455,8 +454,7 @@ WHERE crime IS NOT NULL AND sex IS NOT NULL GROUP BY crime, sex
 def valid_ages_by_crime_sex(spark: SparkSession, root: str, lo: int = 10, hi: int = 100) -> DataFrame:
     """Records with a plausible study age (strictly between ``lo`` and ``hi``) per crime and sex."""
     df = register(spark, root, ["id", "date_of_birth", "crime", "sex"])
-    age = study_age()
-    df = df.withColumn("age", F.when((age > lo) & (age < hi), age))
+    df = df.withColumn("age", null_outside(study_age(), lo, hi))
     df = df.where(F.col("crime").isNotNull() & F.col("sex").isNotNull())
     return df.groupBy("crime", "sex").agg(F.count("age").alias("valid_ages"))
 
@@ -900,10 +898,7 @@ def clean_register_table(
     rules. Returns every record typed, with ``flags`` and ``quarantined``.
     """
     if jdbc_url:
-        if predicates:
-            raw = spark.read.jdbc(jdbc_url, source_table, predicates=predicates, properties=properties or {})
-        else:
-            raw = spark.read.jdbc(jdbc_url, source_table, properties=properties or {})
+        raw = read_jdbc(spark, jdbc_url, source_table, properties, predicates)
     else:
         raw = register(spark, root)
     out_root = out_root or fresh_dir(spark, "clean_register_table")
@@ -913,8 +908,8 @@ def clean_register_table(
     clean = typed.where(~F.col("quarantined")).drop("flags", "quarantined", "record_session")
     held = flagged.where(F.size("flags") > 0).withColumn("flags", F.concat_ws(";", "flags"))
     if jdbc_url:
-        clean.write.mode("overwrite").jdbc(jdbc_url, clean_table, properties=properties or {})
-        held.write.mode("overwrite").jdbc(jdbc_url, quarantine_table, properties=properties or {})
+        write_jdbc(clean, jdbc_url, clean_table, "overwrite", properties)
+        write_jdbc(held, jdbc_url, quarantine_table, "overwrite", properties)
     else:
         write_parquet(clean, f"{out_root}/{clean_table}")
         write_parquet(held, f"{out_root}/{quarantine_table}")

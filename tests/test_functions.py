@@ -44,3 +44,14 @@ def test_lenient_dates_equal_formatter_on_register(spark, data_dir):
         texts = texts.unionByName(extra)
         diff = texts.where(~parse_date_lenient("s").eqNullSafe(parse_date_with_formatter("s")))
         assert diff.count() == 0, diff.limit(5).collect()
+
+
+def test_filters_state_missing_behaviour(spark):
+    from sieve.operators.filters import filter_in, filter_missing, filter_range, null_outside
+
+    df = spark.createDataFrame([(1, "a"), (6, None), (10, "b"), (None, "c")], "x int, s string")
+    assert [r.x for r in filter_range(df, "x", 1, 10).collect()] == [6]
+    assert sorted(r.s or "-" for r in filter_in(df, "s", ["a"], negate=True).collect()) == ["-", "b", "c"]
+    assert filter_missing(df, ["x", "s"], "any").count() == 2
+    assert filter_missing(df, ["x", "s"], "all").count() == 0
+    assert [r.v for r in df.select(null_outside("x", 1, 10).alias("v")).collect()] == [None, 6, None, None]

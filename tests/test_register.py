@@ -106,3 +106,17 @@ def test_decimal_comma(spark):
 
     df = spark.createDataFrame([("1.234,5",), ("12.5",), ("n.a",), ("-3,25",)], "s string")
     assert [r.v for r in df.select(parse_decimal_comma("s").alias("v")).collect()] == [1234.5, 125.0, None, -3.25]
+
+
+def test_documents_round_trip(spark, sf001, scratch):
+    from sieve.sources.documents import read_documents
+
+    docs = register.register_documents(spark, sf001, out_path=scratch)
+    back = read_documents(spark, scratch + "/documents")
+    assert set(back.columns) == set(register.DOCUMENT_COLUMNS)
+    assert back.count() + spark.read.parquet(scratch + "/rejected").count() == docs.count()
+    raw = spark.read.json(scratch + "/documents")
+    n = raw.count()
+    assert raw.select("_id").distinct().count() == n
+    register.register_documents(spark, sf001, out_path=scratch)
+    assert spark.read.json(scratch + "/documents").count() == n
