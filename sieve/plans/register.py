@@ -180,6 +180,13 @@ QUARANTINE_COLUMNS = [
 ]
 
 
+REGISTER_QUARANTINE_SQL = _AUDIT_BASE_SQL + (
+    "SELECT DISTINCT ON (record_session) " + ", ".join(QUARANTINE_COLUMNS) + ", flags FROM (SELECT *, list_filter(["
+    + ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in _AUDIT_RULE_SQL)
+    + "], lambda x: x IS NOT NULL) AS flags FROM a) WHERE len(flags) > 0"
+)
+
+
 def register_quarantine(spark: SparkSession, root: str, as_of: dt.date = AUDIT_AS_OF, out_path: str | None = None) -> DataFrame:
     """Distinct records breaking at least one rule, with their rules, also written as CSV.
 
@@ -501,6 +508,24 @@ def age_band(age) -> Column:
     return F.when(a.isNotNull(), expr.otherwise(F.lit(OLDEST_BAND)))
 
 
+SENTENCE_DURATION_FEATURES_SQL = f"""
+WITH r AS (
+  SELECT record_session, {_DATE_SQL.format(c="date_of_birth")} AS b, {_DATE_SQL.format(c="sentence_begins")} AS s,
+         {_DATE_SQL.format(c="sentence_expires")} AS e, {_TERM_SQL} AS term
+  FROM captives
+), a AS (SELECT *, CAST(floor(date_diff('day', b, s) / 365) AS INTEGER) AS age FROM r)
+SELECT record_session, age AS age_at_arrest,
+       CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN 'under 18' WHEN age < 31 THEN '18-30'
+            WHEN age < 46 THEN '31-45' WHEN age < 61 THEN '46-60' ELSE 'over 60' END AS age_band,
+       CAST(term AS INTEGER) AS sentence_length_days,
+       round_even(CAST(term AS DOUBLE) / 30 * 100, 0) / 100 AS sentence_length_months,
+       round_even(CAST(term AS DOUBLE) / 365 * 100, 0) / 100 AS sentence_length_years,
+       coalesce(term <> date_diff('day', s, e), true) AS term_mismatch,
+       coalesce(e < s, false) AS early_end
+FROM a
+"""
+
+
 def sentence_duration_features(spark: SparkSession, root: str) -> DataFrame:
     """Per record: age at arrest and its band, term in days, months and years, mismatch and early-end flags."""
     df = register(spark, root, ["record_session", "date_of_birth", "sentence_begins", "sentence_expires", "prison_term_day"])
@@ -533,6 +558,20 @@ def _has_identity() -> Column:
     return F.col("_name").isNotNull() & F.col("_birth").isNotNull() & F.col("_place").isNotNull()
 
 
+REPEAT_OFFENDER_FLAGS_SQL = f"""
+WITH r AS (
+  SELECT record_session, crime, CASE WHEN name <> 'n.a' THEN name END AS n,
+         {_DATE_SQL.format(c="date_of_birth")} AS b, trim(place_of_birth) AS p
+  FROM captives
+), g AS (
+  SELECT n, b, p, count(*) AS c, count(DISTINCT crime) AS d FROM r
+  WHERE n IS NOT NULL AND b IS NOT NULL AND p IS NOT NULL GROUP BY ALL
+)
+SELECT r.record_session, coalesce(g.c > 1, false) AS repeat_offender_flag, g.d AS distinct_crimes
+FROM r LEFT JOIN g ON r.n = g.n AND r.b = g.b AND r.p = g.p
+"""
+
+
 def repeat_offender_flags(spark: SparkSession, root: str) -> DataFrame:
     """Per record: whether its person appears in more than one record, and the person's distinct crimes.
 

@@ -9,7 +9,7 @@ NAMES = [
     "cohort_completeness", "mean_term_by_crime_sex", "person_record_counts", "repeaters_by_occupation",
     "valid_ages_by_crime_sex", "category_normalization", "yearly_arrest_trend", "crime_segment_report",
     "crime_frequency_extremes", "education_term_means", "crime_transitions", "register_median_outliers",
-    "register_profile",
+    "register_profile", "sentence_duration_features", "repeat_offender_flags", "register_quarantine",
 ]
 
 
@@ -18,7 +18,13 @@ def test_matches_sql(spark, sf001, name):
     assert_same(getattr(register, name)(spark, sf001), sf001, getattr(register, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["audit_register", "crime_transitions", "place_coordinates", "register_profile"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audit_register", "crime_transitions", "place_coordinates", "register_profile", "sentence_duration_features",
+        "repeat_offender_flags", "register_quarantine", "top_crimes_per_cohort", "education_term_means",
+    ],
+)
 def test_odd_tables(spark, data_dir, name):
     root = data_dir + "/odd"
     assert_same(getattr(register, name)(spark, root), root, getattr(register, name.upper() + "_SQL"))

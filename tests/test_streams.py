@@ -64,3 +64,13 @@ def test_clean_register_table(spark, sf001, scratch):
     clean = spark.read.parquet(scratch + "/captives_clean").count()
     held = spark.read.parquet(scratch + "/captives_quarantine").count()
     assert clean + held == n
+
+
+def test_streams_match_sql(spark, data_dir, scratch):
+    from tests.oracle import assert_same
+
+    for sf in ["sf0.01", "odd"]:
+        root = f"{data_dir}/{sf}"
+        assert_same(forecasts.ingest_forecasts(spark, root, work=scratch + sf + "/a"), root, forecasts.INGEST_FORECASTS_SQL)
+        assert_same(forecasts.forecast_messages_decoded(spark, root, work=scratch + sf + "/b"), root, forecasts.FORECAST_MESSAGES_DECODED_SQL)
+        assert_same(forecasts.latest_forecast_per_hour(spark, root, work=scratch + sf + "/c"), root, forecasts.LATEST_FORECAST_PER_HOUR_SQL)
