@@ -297,8 +297,8 @@ def typed_register(df: DataFrame) -> DataFrame:
         "record_session",
     )
     out = out.withColumns({c: format_date(parse_date_lenient(c)) for c in DATE_COLUMNS})
-    out = out.withColumns({c: whole_number(c).cast("int") for c in WHOLE_COLUMNS})
-    return out.withColumn("volume", whole_number("volume").cast("int"))
+    out = out.withColumns({c: whole_number(c).try_cast("int") for c in WHOLE_COLUMNS})
+    return out.withColumn("volume", whole_number("volume").try_cast("int"))
 
 
 def with_geo(df: DataFrame, g: DataFrame, col: str, prefix: str) -> DataFrame:
@@ -329,6 +329,55 @@ DOCUMENT_COLUMNS = [
 ]
 
 
+def _clean_sql(c: str) -> str:
+    return f"CASE WHEN trim({c}) IN ('n.a', 'n.a.') THEN NULL ELSE trim({c}) END"
+
+
+def _whole_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]{{1,18}}') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+_DOCUMENT_EXPR_SQL = {
+    **{c: _clean_sql(c) for c in DOCUMENT_TEXT_COLUMNS},
+    **{c: f"strftime({_DATE_SQL.format(c=_clean_sql(c))}, '%Y-%m-%d')" for c in DATE_COLUMNS},
+    **{c: _whole_sql(_clean_sql(c)) for c in WHOLE_COLUMNS + ["volume"]},
+    "age": "coalesce(CAST(round_even(TRY_CAST(substr(trim(id), 1, 4) AS DOUBLE) "
+    "- TRY_CAST(substr(trim(date_of_birth), 1, 4) AS DOUBLE), 0) AS INTEGER), 0)",
+    "ransom": "coalesce(TRY_CAST(replace(replace(trim(ransome), '.', ''), ',', '.') AS DOUBLE), 0.0)",
+}
+
+REGISTER_DOCUMENTS_SQL = (
+    """
+WITH g AS (
+  SELECT trim(location_name) AS place,
+         arg_max(latitude, CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 0 END) AS lat,
+         arg_max(longitude, CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL THEN 1 ELSE 0 END) AS lon,
+         max(latitude IS NOT NULL AND longitude IS NOT NULL) AS matched
+  FROM places GROUP BY 1
+), t AS (
+  SELECT """
+    + ",\n         ".join(f"{expr} AS {c}" for c, expr in _DOCUMENT_EXPR_SQL.items())
+    + """
+  FROM captives
+)
+SELECT """
+    + ", ".join(
+        {
+            "place_of_birth_geo_point": "struct_pack(lat := CASE WHEN coalesce(b.matched, false) THEN b.lat ELSE 0.0 END, "
+            "lon := CASE WHEN coalesce(b.matched, false) THEN b.lon ELSE 0.0 END) AS place_of_birth_geo_point",
+            "birth_matched": "coalesce(b.matched, false) AS birth_matched",
+            "place_of_residence_geo_point": "struct_pack(lat := CASE WHEN coalesce(r.matched, false) THEN r.lat ELSE 0.0 END, "
+            "lon := CASE WHEN coalesce(r.matched, false) THEN r.lon ELSE 0.0 END) AS place_of_residence_geo_point",
+            "residence_matched": "coalesce(r.matched, false) AS residence_matched",
+        }.get(c, f"t.{c}")
+        for c in DOCUMENT_COLUMNS
+    )
+    + """
+FROM t LEFT JOIN g b ON t.place_of_birth = b.place LEFT JOIN g r ON t.place_of_residence = r.place
+"""
+)
+
+
 def register_documents(spark: SparkSession, root: str, index: str = "register", out_path: str | None = None) -> DataFrame:
     """Typed, cleaned and geo-enriched register records, exported as one search document each.
 
@@ -531,7 +580,7 @@ def sentence_duration_features(spark: SparkSession, root: str) -> DataFrame:
     df = register(spark, root, ["record_session", "date_of_birth", "sentence_begins", "sentence_expires", "prison_term_day"])
     df = df.withColumns({k: v for k, v in typed_columns().items() if k != "_ransom"})
     age = F.floor(days_between(F.col("_birth"), F.col("_begin")) / F.lit(365)).cast("int")
-    days = F.col("_term").cast("int")
+    days = F.col("_term").try_cast("int")
     return df.select(
         "record_session",
         age.alias("age_at_arrest"),
@@ -889,6 +938,9 @@ def register_study(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- loading
 
 
+INGEST_REGISTER_VOLUMES_SQL = "SELECT " + ", ".join(REGISTER_COLUMNS) + " FROM captives"
+
+
 def ingest_register_volumes(spark: SparkSession, root: str, work: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load register volume files as they arrive and export them as Parquet, each record exactly once.
 
@@ -991,6 +1043,15 @@ GROUP BY p.place
 """
 
 
+RECIDIVISM_BY_LITERACY_SQL = f"""
+WITH f AS ({REPEAT_OFFENDER_FLAGS_SQL})
+SELECT c.literacy, count(*) AS records, sum(CAST(f.repeat_offender_flag AS BIGINT)) AS repeat_records,
+       sum(CAST(f.repeat_offender_flag AS BIGINT)) / count(*) AS repeat_share
+FROM captives c JOIN f ON c.record_session = f.record_session
+GROUP BY c.literacy
+"""
+
+
 def recidivism_by_literacy(spark: SparkSession, root: str) -> DataFrame:
     """Share of records belonging to returning offenders, per literacy level.
 

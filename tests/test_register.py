@@ -10,6 +10,7 @@ NAMES = [
     "valid_ages_by_crime_sex", "category_normalization", "yearly_arrest_trend", "crime_segment_report",
     "crime_frequency_extremes", "education_term_means", "crime_transitions", "register_median_outliers",
     "register_profile", "sentence_duration_features", "repeat_offender_flags", "register_quarantine",
+    "register_documents", "recidivism_by_literacy",
 ]
 
 
@@ -23,6 +24,7 @@ def test_matches_sql(spark, sf001, name):
     [
         "audit_register", "crime_transitions", "place_coordinates", "register_profile", "sentence_duration_features",
         "repeat_offender_flags", "register_quarantine", "top_crimes_per_cohort", "education_term_means",
+        "register_documents",
     ],
 )
 def test_odd_tables(spark, data_dir, name):
