@@ -17,13 +17,14 @@ from sieve.functions.dates import CLIMATE_TIME_FORMAT
 from sieve.operators.impute import impute_mean, impute_median, impute_most_frequent, null_counts as count_missing
 from sieve.session import fresh_dir
 from sieve.sources import append_table, read_table, write_csv, write_parquet
+from sieve.sources.schemas import CLIMATE
 
 MEASURES = ["temperature", "humidity", "wind_speed"]
 COLUMNS = ["time", "location", *MEASURES]
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "climate_obs", COLUMNS)
+    return read_table(spark, root, "climate_obs", COLUMNS, schema=CLIMATE)
 
 
 def parsed(spark: SparkSession, root: str) -> DataFrame:

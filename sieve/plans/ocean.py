@@ -15,12 +15,13 @@ from sieve.operators.aggregate import weekly_means
 from sieve.operators.ranking import top_k
 from sieve.session import fresh_dir
 from sieve.sources import read_table, write_parquet
+from sieve.sources.schemas import OCEAN_A, OCEAN_B
 
 READING = ["time", "location", "depth", "temperature"]
 
 
 def feed_a(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "ocean_readings").select(
+    return read_table(spark, root, "ocean_readings", schema=OCEAN_A).select(
         F.col("time").cast("timestamp_ntz").alias("time"),
         "location",
         F.col("depth").cast("int").alias("depth"),
@@ -29,7 +30,7 @@ def feed_a(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_b(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "ocean_readings_b").select(
+    return read_table(spark, root, "ocean_readings_b", schema=OCEAN_B).select(
         from_epoch_ms("time_ms").alias("time"),
         "location",
         F.col("depth").cast("int").alias("depth"),

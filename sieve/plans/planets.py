@@ -51,11 +51,11 @@ EARTH_GRAVITY = 9.81
 
 
 def catalogue_a(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "planets_a").select(*A_COLUMNS)
+    return read_table(spark, root, "planets_a", schema=PLANETS_A).select(*A_COLUMNS)
 
 
 def catalogue_b(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "planets_b").select(*[f.name for f in PLANETS_B.fields])
+    return read_table(spark, root, "planets_b", schema=PLANETS_B).select(*[f.name for f in PLANETS_B.fields])
 
 
 def read_catalogue_a_csv(spark: SparkSession, path: str) -> DataFrame:

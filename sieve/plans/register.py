@@ -36,7 +36,7 @@ from sieve.session import fresh_dir
 from sieve.sources import read_table, write_csv, write_parquet
 from sieve.sources.documents import as_documents, write_documents
 from sieve.sources.jdbc import read_jdbc, write_jdbc
-from sieve.sources.schemas import REGISTER_COLUMNS
+from sieve.sources.schemas import REGISTER, REGISTER_COLUMNS
 
 AUDIT_COLUMNS = ["username", "record_session", "created_at"]
 
@@ -64,7 +64,8 @@ _DATE_SQL = """coalesce(try_strptime(trim({c}), '%Y-%m-%d'), try_strptime(trim({
 
 
 def register(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    return read_table(spark, root, "captives", columns)
+    """The register with every column read as text."""
+    return read_table(spark, root, "captives", columns, schema=REGISTER)
 
 
 def typed_columns() -> dict[str, Column]:
@@ -949,7 +950,6 @@ def ingest_register_volumes(spark: SparkSession, root: str, work: str | None = N
     checkpoint records which input files were loaded, so a restart skips
     them and a failed batch leaves no visible output.
     """
-    from sieve.sources.schemas import REGISTER
     from sieve.sources.tables import table_pattern
     from sieve.streaming.sinks import run_to_end
     from sieve.streaming.sources import read_arriving_files

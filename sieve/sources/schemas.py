@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -19,7 +20,8 @@ def _s(*fields) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-OCEAN_A = _s(("time", TimestampType()), ("location", StringType()), ("depth", IntegerType()), ("temperature", DoubleType()))
+# Naive wall-clock timestamps are TIMESTAMP_NTZ.
+OCEAN_A = _s(("time", TimestampNTZType()), ("location", StringType()), ("depth", IntegerType()), ("temperature", DoubleType()))
 
 OCEAN_B = _s(("time_ms", LongType()), ("location", StringType()), ("depth", IntegerType()), ("temperature", DoubleType()))
 
@@ -88,7 +90,7 @@ MESSAGES = _s(
     ("topic", StringType()),
     ("partition", IntegerType()),
     ("offset", LongType()),
-    ("timestamp", TimestampType()),
+    ("timestamp", TimestampNTZType()),
     ("timestampType", IntegerType()),
 )
 

@@ -18,7 +18,12 @@ def table_pattern(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    """Read one table; ``columns`` prunes the scan to what the job needs."""
-    df = spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns=None, schema=None) -> DataFrame:
+    """Read one table; ``columns`` prunes the scan to what the job needs.
+
+    ``schema`` declares the table's columns and types instead of taking
+    them from the files.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
