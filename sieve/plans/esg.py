@@ -695,3 +695,35 @@ def compliance_trend_by_industry(spark: SparkSession, root: str) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+
+
+def compliance_report_tables(spark: SparkSession, root: str, year: int = 2023, out_root: str | None = None) -> dict[str, DataFrame]:
+    """Every table of the sustainability report by section, optionally written under ``out_root``.
+
+    Overview: companies per industry, the ten best environment scores,
+    A-rated energy companies. Compliance: non-compliant reports of ``year``,
+    each company's latest report, non-compliance rate per industry, the worst
+    half of industries, the industry-by-year crosstab and the score
+    correlations. Benchmarking: environment means, budgets per country,
+    governance z-scores and rating shares. Each written table replaces its
+    last copy under ``out_root/<name>``.
+    """
+    tables = {
+        "firms_per_industry": firms_per_industry(spark, root),
+        "top_environment_scores": top_environment_scores(spark, root),
+        "a_rated_energy_firms": a_rated_energy_firms(spark, root),
+        "noncompliant_firms_in_year": noncompliant_firms_in_year(spark, root, year),
+        "latest_emissions_per_company": latest_emissions_per_company(spark, root),
+        "noncompliance_rate_by_industry": noncompliance_rate_by_industry(spark, root),
+        "worst_half_industries": worst_half_industries(spark, root),
+        "compliance_crosstab": compliance_crosstab(spark, root),
+        "score_compliance_correlation": score_compliance_correlation(spark, root),
+        "industry_env_means": industry_env_means(spark, root),
+        "budget_total_by_country": budget_total_by_country(spark, root),
+        "industry_governance_zscores": industry_governance_zscores(spark, root),
+        "rating_share_by_industry": rating_share_by_industry(spark, root),
+    }
+    if out_root:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    return tables

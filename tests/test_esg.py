@@ -41,3 +41,9 @@ def test_compliance_report_one_row_per_industry(spark, sf001):
     out = esg.compliance_report(spark, sf001)
     assert out.count() == out.select("industry").distinct().count() == esg.firms_per_industry(spark, sf001).count()
     assert out.where(F.col("worst_half")).count() == esg.worst_half_industries(spark, sf001).count()
+
+
+def test_report_tables_written(spark, sf001, scratch):
+    tables = esg.compliance_report_tables(spark, sf001, out_root=scratch)
+    for name, df in tables.items():
+        assert spark.read.parquet(f"{scratch}/{name}").count() == df.count()
