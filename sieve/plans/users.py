@@ -132,16 +132,20 @@ def merge_users(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFr
     """Upsert ``source`` into ``target`` by exact ``full_name``; returns (merged, rejected source rows).
 
     Source rows whose name occurs more than once in the source are rejected
-    (they would update one target row several times). Matched target rows
+    (they would update one target row several times), as are source rows
+    without a name, which cannot be merged by name. Matched target rows
     take the source status and a new id; unmatched source rows are inserted
     with email ``unknown`` and a new id; other target rows are unchanged.
     New ids continue after the largest target id in (full_name, old target
     id, source id) order. A missing status becomes ``tbd``. A presence
     marker tells matched rows apart, since a NULL key cannot.
     """
-    counts = source.groupBy("full_name").agg(F.count("*").alias("_n"))
-    checked = source.join(counts, source["full_name"].eqNullSafe(counts["full_name"]), "left").select(source["*"], "_n")
-    rejected = checked.where(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit("full_name occurs more than once in the source"))
+    counts = source.where(F.col("full_name").isNotNull()).groupBy("full_name").agg(F.count("*").alias("_n"))
+    checked = source.join(counts, "full_name", "left").select(*source.columns, "_n")
+    reason = F.when(F.col("full_name").isNull(), F.lit("full_name missing")).when(
+        F.col("_n") > 1, F.lit("full_name occurs more than once in the source")
+    )
+    rejected = checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_n")
     accepted = checked.where(F.col("_n") == 1).drop("_n")
 
     t = target.select(
