@@ -147,7 +147,7 @@ def cleaning_stats(kept: DataFrame) -> DataFrame:
     )
     order = F.when(F.col("location").isNotNull(), F.struct((-F.col("_n")).alias("n"), F.col("location").alias("l")))
     return per_location.agg(
-        *[(F.sum(f"_s_{m}") / F.sum(f"_c_{m}")).alias(f"_fill_{m}") for m in MEASURES],
+        *[F.try_divide(F.sum(f"_s_{m}"), F.sum(f"_c_{m}")).alias(f"_fill_{m}") for m in MEASURES],
         F.min_by("location", order).alias("_fill_location"),
     )
 
