@@ -74,3 +74,10 @@ def test_streams_match_sql(spark, data_dir, scratch):
         assert_same(forecasts.ingest_forecasts(spark, root, work=scratch + sf + "/a"), root, forecasts.INGEST_FORECASTS_SQL)
         assert_same(forecasts.forecast_messages_decoded(spark, root, work=scratch + sf + "/b"), root, forecasts.FORECAST_MESSAGES_DECODED_SQL)
         assert_same(forecasts.latest_forecast_per_hour(spark, root, work=scratch + sf + "/c"), root, forecasts.LATEST_FORECAST_PER_HOUR_SQL)
+
+
+def test_decoded_sink_keeps_raw_text_of_malformed(spark, sf001, scratch):
+    forecasts.forecast_messages_decoded(spark, sf001, work=scratch)
+    stored = spark.read.parquet(scratch + "/decoded")
+    assert stored.where("NOT valid AND raw_text IS NULL").count() == 0
+    assert stored.where("valid AND raw_text IS NOT NULL").count() == 0
