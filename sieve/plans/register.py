@@ -27,6 +27,7 @@ from sieve.functions import (
     year_prefix_difference,
 )
 from sieve.functions.scores import bin_label, lookup
+from sieve.operators.aggregate import share_of_group
 from sieve.operators.filters import differs, filter_in, filter_range, null_outside
 from sieve.operators.quality import flag_repeated, flag_rules, violation_counts
 from sieve.operators.quantiles import exact_quantiles
@@ -1068,3 +1069,25 @@ def recidivism_by_literacy(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("records"), F.sum(F.col("repeat_offender_flag").cast("long")).alias("repeat_records")
     )
     return out.withColumn("repeat_share", F.col("repeat_records") / F.col("records"))
+
+
+EDUCATION_CRIME_MIX_SQL = """
+WITH c AS (SELECT education, crime, count(*) AS records FROM captives WHERE crime IS NOT NULL GROUP BY ALL)
+SELECT education, crime, records, CAST(sum(records) OVER (PARTITION BY education) AS BIGINT) AS education_records,
+       records / sum(records) OVER (PARTITION BY education) AS share
+FROM c
+"""
+
+
+def education_crime_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each crime among the records of each education level, to compare offences across schooling.
+
+    One row per (education, crime) with a non-null crime; education is exact
+    text and NULL is its own level. ``share`` = records / records of the
+    level that name a crime. Counting first leaves one row per pair for the
+    share window.
+    """
+    df = register(spark, root, ["education", "crime"]).where(F.col("crime").isNotNull())
+    counts = df.groupBy("education", "crime").agg(F.count("*").alias("records"))
+    out = share_of_group(counts, ["education"], "records")
+    return out.select("education", "crime", "records", F.col("total").cast("long").alias("education_records"), F.col("rate").alias("share"))

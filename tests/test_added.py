@@ -28,3 +28,8 @@ def test_recidivism_by_literacy_brute_force(spark, sf001):
     assert (got["records"].to_numpy() == want["records"].to_numpy()).all()
     assert (got["repeat_records"].to_numpy() == want["repeat_records"].to_numpy()).all()
     assert ((got["repeat_share"] - want["repeat_records"] / want["records"]).abs() < 1e-12).all()
+
+
+def test_education_crime_mix(spark, sf001, data_dir):
+    for root in [sf001, data_dir + "/odd"]:
+        assert_same(register.education_crime_mix(spark, root), root, register.EDUCATION_CRIME_MIX_SQL)
