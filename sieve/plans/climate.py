@@ -16,8 +16,8 @@ from sieve.functions import nan_to_null, parse_timestamp, round_half_even
 from sieve.functions.dates import CLIMATE_TIME_FORMAT
 from sieve.operators.impute import impute_mean, impute_median, impute_most_frequent, null_counts as count_missing
 from sieve.session import fresh_dir
-from sieve.sources import append_table, read_table, write_csv, write_parquet
-from sieve.sources.schemas import CLIMATE
+from sieve.sources import read_table, stage_and_load, write_parquet
+from sieve.sources.schemas import CLEAN_OBSERVATIONS, CLIMATE, TIME_SERIES
 
 MEASURES = ["temperature", "humidity", "wind_speed"]
 COLUMNS = ["time", "location", *MEASURES]
@@ -168,21 +168,17 @@ def clean_observations(
 ) -> DataFrame:
     """Clean observations, record missing counts before and after, write CSV and load it.
 
-    The cleaned table replaces the last CSV copy under ``out_root/clean`` and
-    is appended to the warehouse observations table. Missing counts of the
-    raw and the cleaned table go to ``out_root/missing_counts``. Returns the
-    cleaned rows as loaded.
+    The cleaned table replaces the last CSV copy under ``out_root/clean``,
+    which is read back with the table's schema and appended to the warehouse
+    observations table. Missing counts of the raw and the cleaned table go to
+    ``out_root/missing_counts``. Returns the cleaned rows as loaded.
     """
     out_root = out_root or fresh_dir(spark, "clean_observations")
     warehouse_table = warehouse_table or f"{out_root}/warehouse/observations"
-    raw = parsed(spark, root)
-    cleaned_path = write_parquet(clean(raw), f"{out_root}/_cleaned")
-    cleaned = spark.read.parquet(cleaned_path)
+    cleaned = stage_and_load(clean(parsed(spark, root)), f"{out_root}/clean", warehouse_table, CLEAN_OBSERVATIONS)
     before = count_missing(observations(spark, root), COLUMNS).withColumn("stage", F.lit("before"))
     after = count_missing(cleaned, COLUMNS).withColumn("stage", F.lit("after"))
     write_parquet(before.unionByName(after), f"{out_root}/missing_counts")
-    write_csv(cleaned, f"{out_root}/clean")
-    append_table(cleaned, warehouse_table)
     return cleaned
 
 
@@ -208,10 +204,7 @@ def load_time_series(
     stage_root = stage_root or fresh_dir(spark, "load_time_series")
     warehouse_table = warehouse_table or f"{stage_root}/warehouse/time_series"
     series = time_series(parsed(spark, root))
-    staged = write_csv(series, f"{stage_root}/stage")
-    schema = "datetime timestamp, temperature double, humidity double, wind_speed double"
-    loaded = spark.read.option("header", True).schema(schema).csv(staged)
-    append_table(loaded, warehouse_table)
+    stage_and_load(series, f"{stage_root}/stage", warehouse_table, TIME_SERIES)
     return spark.read.parquet(warehouse_table)
 
 

@@ -9,10 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sieve.operators.ids import consecutive_ids
 from sieve.session import fresh_dir
-from sieve.sources import read_table, write_parquet
+from sieve.sources import create_table_as, read_table, write_parquet
+
+# The merged user table, as the target is created from feed one (columns bind by position; status starts NULL).
+USERS = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("full_name", StringType()),
+        StructField("email", StringType()),
+        StructField("created_at", TimestampType()),
+        StructField("status", StringType()),
+    ]
+)
 
 USER_FIELDS = {"id": "bigint", "name": "string", "email": "string", "created_at": "string"}
 SOURCE_FIELDS = {"id": "bigint", "full_name": "string", "created_at": "string", "status": "string"}
@@ -197,9 +209,7 @@ def consolidate_users(spark: SparkSession, root: str, out_root: str | None = Non
     table being read) and rejected source rows, with their reason, beside
     it. Returns the snapshot.
     """
-    target = flatten(staged_files(spark, root)).select(
-        "id", F.col("name").alias("full_name"), "email", "created_at", F.lit(None).cast("string").alias("status")
-    )
+    target = create_table_as(flatten(staged_files(spark, root)).select("id", "name", "email", "created_at"), USERS)
     source = load_by_name(read_table(spark, root, "user_feed_two"), SOURCE_FIELDS).withColumn(
         "created_at", instant("created_at")
     )

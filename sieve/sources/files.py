@@ -8,6 +8,7 @@ never write over a path that the same plan reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -65,3 +66,36 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """
     df.write.mode("append").format(fmt).save(path)
     return path
+
+
+def stage_and_load(df: DataFrame, stage_path: str, table_path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Stage rows as CSV with a header, read the stage back with the target schema and append it to a table.
+
+    The stage is the hand-off a warehouse bulk load reads; reading it back
+    with the declared schema checks that every staged value fits the target
+    types before anything is appended. Returns the staged rows as loaded.
+    """
+    write_csv(df, stage_path)
+    staged = df.sparkSession.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(stage_path)
+    append_table(staged, table_path, fmt)
+    return staged
+
+
+def create_table_as(df: DataFrame, schema: StructType, name: str | None = None, path: str | None = None) -> DataFrame:
+    """A typed table from a query: columns bind by position and are cast to ``schema``.
+
+    Extra target columns the query lacks start NULL. With ``path`` the
+    table is written there (replacing it); with ``name`` it is also
+    registered as a temporary view. Returns the typed rows.
+    """
+    cols = []
+    for i, field in enumerate(schema.fields):
+        src = F.col(f"`{df.columns[i]}`") if i < len(df.columns) else F.lit(None)
+        cols.append(src.cast(field.dataType).alias(field.name))
+    typed = df.select(*cols)
+    if path:
+        typed.write.mode("overwrite").parquet(path)
+        typed = df.sparkSession.read.parquet(path)
+    if name:
+        typed.createOrReplaceTempView(name)
+    return typed

@@ -33,6 +33,23 @@ CLIMATE = _s(
     ("wind_speed", DoubleType()),
 )
 
+# The warehouse observations table: cleaned climate observations with parsed time.
+CLEAN_OBSERVATIONS = _s(
+    ("time", TimestampType()),
+    ("location", StringType()),
+    ("temperature", DoubleType()),
+    ("humidity", DoubleType()),
+    ("wind_speed", DoubleType()),
+)
+
+# The warehouse time-series table: observations re-keyed by time.
+TIME_SERIES = _s(
+    ("datetime", TimestampType()),
+    ("temperature", DoubleType()),
+    ("humidity", DoubleType()),
+    ("wind_speed", DoubleType()),
+)
+
 PLANETS_A = _s(
     ("exoplanet_name", StringType()),
     ("discovery_year", IntegerType()),

@@ -55,3 +55,17 @@ def test_filters_state_missing_behaviour(spark):
     assert filter_missing(df, ["x", "s"], "any").count() == 2
     assert filter_missing(df, ["x", "s"], "all").count() == 0
     assert [r.v for r in df.select(null_outside("x", 1, 10).alias("v")).collect()] == [None, 6, None, None]
+
+
+def test_stage_and_create_table(spark, scratch):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from sieve.sources import create_table_as, stage_and_load
+
+    schema = StructType([StructField("a", LongType()), StructField("b", StringType()), StructField("c", DoubleType())])
+    df = spark.createDataFrame([(1, "x"), (2, None)], "p int, q string")
+    t = create_table_as(df, schema, name="made_up_table")
+    assert t.columns == ["a", "b", "c"] and t.where("c IS NULL").count() == 2
+    loaded = stage_and_load(t, scratch + "/stage", scratch + "/table", schema)
+    assert sorted(tuple(r) for r in loaded.collect()) == [(1, "x", None), (2, None, None)]
+    assert spark.read.parquet(scratch + "/table").count() == 2
