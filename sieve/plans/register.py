@@ -18,7 +18,6 @@ from sieve.functions import (
     format_date,
     is_digits,
     is_sentinel,
-    nan_to_null,
     parse_date_lenient,
     parse_decimal_comma,
     round_half_even,

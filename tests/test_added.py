@@ -1,5 +1,3 @@
-import pandas as pd
-
 from sieve.plans import esg, register
 from tests.oracle import assert_same, spark_rows
 

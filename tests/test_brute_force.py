@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from sieve.plans import climate, esg, planets, register
 from tests.oracle import spark_rows
