@@ -81,3 +81,12 @@ def test_decoded_sink_keeps_raw_text_of_malformed(spark, sf001, scratch):
     stored = spark.read.parquet(scratch + "/decoded")
     assert stored.where("NOT valid AND raw_text IS NULL").count() == 0
     assert stored.where("valid AND raw_text IS NOT NULL").count() == 0
+
+
+def test_empty_message_table(spark, sf001, scratch):
+    # A made-up empty message table: the jobs return empty results, not errors.
+    empty = spark.read.parquet(sf001 + "/forecast_messages.parquet").limit(0)
+    empty.write.parquet(scratch + "/root/forecast_messages.parquet")
+    assert forecasts.ingest_forecasts(spark, scratch + "/root", work=scratch + "/a").count() == 0
+    assert forecasts.latest_forecast_per_hour(spark, scratch + "/root", work=scratch + "/b").count() == 0
+    assert forecasts.forecast_messages_decoded(spark, scratch + "/root", work=scratch + "/c").count() == 0
