@@ -54,11 +54,15 @@ def main(argv=None) -> None:
         spark = SparkSession.builder.appName(f"sieve {args.job}").getOrCreate()
     else:
         spark = local_session(args.cores)
-    df = fn(spark, args.root)
-    if args.out:
-        df.write.mode("overwrite").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    result = fn(spark, args.root)
+    tables = result if isinstance(result, dict) else {"": result}
+    for name, df in tables.items():
+        if args.out:
+            df.write.mode("overwrite").parquet(f"{args.out}/{name}" if name else args.out)
+        else:
+            if name:
+                print(name)
+            df.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -19,6 +19,9 @@ from sieve.sources.schemas import OCEAN_A, OCEAN_B
 
 READING = ["time", "location", "depth", "temperature"]
 
+# Published mart rows; ``mart`` is also the folder each mart is written to.
+MARTS = "location string, depth int, value double, mart string"
+
 
 def feed_a(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ocean_readings", schema=OCEAN_A).select(
@@ -229,6 +232,6 @@ def temperature_marts(
         mart = mart.select(F.lit(name).alias("mart"), "location", "depth", "value")
         all_marts = mart if all_marts is None else all_marts.unionByName(mart)
     marts_path = write_parquet(all_marts, f"{out_root}/marts", partition_by=["mart"])
-    published = spark.read.parquet(marts_path)
+    published = spark.read.schema(MARTS).parquet(marts_path)
     published.write.mode("append").partitionBy("mart").parquet(warehouse_root)
     return published.select("mart", "location", "depth", "value")

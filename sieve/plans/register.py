@@ -822,8 +822,10 @@ def profile(df: DataFrame) -> DataFrame:
         F.count("v").alias("distinct_values"),
     )
     types = df.sparkSession.createDataFrame([(c, kinds[c]) for c in cols], "c string, data_type string")
-    return types.join(per_column, "c").select(
-        F.col("c").alias("column_name"), "data_type", "non_null", "nulls", "sentinels", "distinct_values"
+    out = types.join(per_column, "c", "left")
+    counts = ["non_null", "nulls", "sentinels", "distinct_values"]
+    return out.select(
+        F.col("c").alias("column_name"), "data_type", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in counts]
     )
 
 
