@@ -26,6 +26,7 @@ from sieve.session import local_session
 
 
 def jobs() -> list[str]:
+    """Every job in ``sieve.plans``: public functions taking (spark, root)."""
     names = []
     for mod in pkgutil.iter_modules(sieve.plans.__path__):
         module = importlib.import_module(f"sieve.plans.{mod.name}")
@@ -37,6 +38,7 @@ def jobs() -> list[str]:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="python -m sieve", description="Run one sieve job.")
     parser.add_argument("job", nargs="?", help="<module>.<function>, for example esg.compliance_report")
     parser.add_argument("root", nargs="?", help="folder holding the input tables")

@@ -53,4 +53,5 @@ def weekly_means(df: DataFrame, time: str, value: str) -> DataFrame:
 
 
 def count_if(cond: Column) -> Column:
+    """Number of rows where ``cond`` is true (NULL counts as false)."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")

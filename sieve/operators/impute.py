@@ -17,10 +17,12 @@ from sieve.operators.quantiles import exact_quantiles
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 

@@ -24,6 +24,7 @@ COLUMNS = ["time", "location", *MEASURES]
 
 
 def observations(spark: SparkSession, root: str) -> DataFrame:
+    """Raw observations with their declared columns, time still text."""
     return read_table(spark, root, "climate_obs", COLUMNS, schema=CLIMATE)
 
 

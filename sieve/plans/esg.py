@@ -26,10 +26,12 @@ SCORES = ["environment_score", "social_score", "governance_score"]
 
 
 def scores(spark: SparkSession, root: str) -> DataFrame:
+    """Company scores, one row per company."""
     return read_table(spark, root, "esg_scores")
 
 
 def emissions(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly emissions reports, repeats included."""
     return read_table(spark, root, "carbon_emissions")
 
 

@@ -24,6 +24,7 @@ MARTS = "location string, depth int, value double, mart string"
 
 
 def feed_a(spark: SparkSession, root: str) -> DataFrame:
+    """Feed A readings (naive time, location, depth, temperature; NaN as NULL)."""
     return read_table(spark, root, "ocean_readings", schema=OCEAN_A).select(
         F.col("time").cast("timestamp_ntz").alias("time"),
         "location",
@@ -33,6 +34,7 @@ def feed_a(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_b(spark: SparkSession, root: str) -> DataFrame:
+    """Feed B readings with epoch milliseconds turned into naive UTC time."""
     return read_table(spark, root, "ocean_readings_b", schema=OCEAN_B).select(
         from_epoch_ms("time_ms").alias("time"),
         "location",

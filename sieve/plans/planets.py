@@ -51,10 +51,12 @@ EARTH_GRAVITY = 9.81
 
 
 def catalogue_a(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue A with its declared 14 columns."""
     return read_table(spark, root, "planets_a", schema=PLANETS_A).select(*A_COLUMNS)
 
 
 def catalogue_b(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue B with its declared 9 columns."""
     return read_table(spark, root, "planets_b", schema=PLANETS_B).select(*[f.name for f in PLANETS_B.fields])
 
 
@@ -172,6 +174,7 @@ def with_scores(df: DataFrame) -> DataFrame:
 
 
 def passes_screen() -> F.Column:
+    """True when all four component scores clear their floors."""
     return all_above(SCREEN_FLOORS)
 
 
@@ -373,6 +376,7 @@ FROM planets_a
 
 
 def fill_star_temperature(df: DataFrame) -> DataFrame:
+    """Adds the star temperature filled by detection-method mean."""
     return impute_group_mean(df, "host_star_temperature_K", ["detection_method"], "host_star_temperature_K_imputed")
 
 
@@ -420,6 +424,7 @@ def hide_values(df: DataFrame, col: str, n: int, seed: int, key: str, flag: str)
 
 
 def mask(df: DataFrame, seed: int = 42, star_temps: int = 3, masses: int = 2) -> DataFrame:
+    """Hide star temperatures and masses reproducibly (see ``hide_values``)."""
     df = hide_values(df, "host_star_temperature_K", star_temps, seed, "exoplanet_name", "hidden_star_temp")
     return hide_values(df, "planet_mass_jupiter_units", masses, seed, "exoplanet_name", "hidden_mass")
 
@@ -438,6 +443,7 @@ def _report(df: DataFrame, measures: dict[tuple[str, str], str]) -> DataFrame:
 
 
 def imputed(df: DataFrame, mass_features=MASS_FEATURES) -> DataFrame:
+    """Adds the filled star temperature and the filled mass."""
     return fill_mass(fill_star_temperature(df), mass_features)
 
 

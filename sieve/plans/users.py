@@ -31,6 +31,7 @@ SOURCE_FIELDS = {"id": "bigint", "full_name": "string", "created_at": "string",
 
 
 def staged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Staged feed-one files: file name and raw JSON text."""
     return read_table(spark, root, "user_feed_one", ["file_name", "payload"])
 
 

@@ -51,6 +51,7 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite", keep_nulls: bo
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
+    """Parquet, replacing the last copy by default, optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
