@@ -90,3 +90,33 @@ def test_empty_message_table(spark, sf001, scratch):
     assert forecasts.ingest_forecasts(spark, scratch + "/root", work=scratch + "/a").count() == 0
     assert forecasts.latest_forecast_per_hour(spark, scratch + "/root", work=scratch + "/b").count() == 0
     assert forecasts.forecast_messages_decoded(spark, scratch + "/root", work=scratch + "/c").count() == 0
+
+
+def test_register_volumes_arriving_files_and_restart(spark, sf001, scratch):
+    src = register.register(spark, sf001)
+    first, second = src.randomSplit([0.5, 0.5], seed=3)
+    table = scratch + "/root/captives.parquet"
+    first.write.parquet(table)
+    got = register.ingest_register_volumes(spark, scratch + "/root", work=scratch + "/w")
+    assert got.count() == first.count()
+    second.write.mode("append").parquet(table)  # a new volume arrives
+    got = register.ingest_register_volumes(spark, scratch + "/root", work=scratch + "/w")
+    assert got.count() == src.count()
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_streams_resume_with_late_messages(spark, sf001, scratch):
+    msgs = spark.read.parquet(sf001 + "/forecast_messages.parquet")
+    newer, older = msgs.where(F.col("timestamp") >= F.lit("2024-02-01").cast("timestamp_ntz")), msgs.where(
+        F.col("timestamp") < F.lit("2024-02-01").cast("timestamp_ntz")
+    )
+    assert newer.count() > 0 and older.count() > 0
+    table = scratch + "/root/forecast_messages.parquet"
+    newer.write.parquet(table)
+    forecasts.latest_forecast_per_hour(spark, scratch + "/root", work=scratch + "/latest")
+    forecasts.ingest_forecasts(spark, scratch + "/root", work=scratch + "/hourly", show_decoded=False)
+    older.write.mode("append").parquet(table)  # older messages arrive late
+    latest = forecasts.latest_forecast_per_hour(spark, scratch + "/root", work=scratch + "/latest")
+    hourly = forecasts.ingest_forecasts(spark, scratch + "/root", work=scratch + "/hourly", show_decoded=False)
+    _same(latest, forecasts.latest_forecast_per_hour_batch(spark, sf001))
+    _same(hourly, hourly_rows(msgs).select(*forecasts.HOURLY_COLUMNS))
