@@ -35,3 +35,14 @@ def test_hot_value_and_single_group(spark):
     vals = [r.x for r in df.collect()]
     got = exact_quantiles(df, ["x"], QS, distinct_limit=0).first().q
     assert got == pytest.approx(_numpy(vals))
+
+
+def test_ranked_plan_over_many_partitions(spark):
+    df = spark.range(0, 200000, numPartitions=16).select(
+        (F.col("id") % 3).cast("string").alias("g"), ((F.col("id") * 7919) % 10007).cast("double").alias("x")
+    )
+    a = {(r.g, r.column_name): r.q for r in exact_quantiles(df, ["x"], QS, by=["g"], distinct_limit=0).collect()}
+    b = {(r.g, r.column_name): r.q for r in exact_quantiles(df, ["x"], QS, by=["g"]).collect()}
+    assert a.keys() == b.keys() and len(a) == 3
+    for k in a:
+        assert a[k] == pytest.approx(b[k])
