@@ -28,7 +28,7 @@ from sieve.operators.ranking import top_k
 from sieve.operators.quantiles import exact_quantiles
 from sieve.operators.stats import describe, describe_columns, least_squares, linear_prediction
 from sieve.session import fresh_dir
-from sieve.sources import read_csv, read_json_array, read_table
+from sieve.sources import read_csv, read_json_array, read_json_lines, read_table
 from sieve.sources.schemas import PLANETS_A, PLANETS_B
 
 A_COLUMNS = [f.name for f in PLANETS_A.fields]
@@ -65,9 +65,16 @@ def read_catalogue_a_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PLANETS_A)
 
 
-def read_catalogue_b_json(spark: SparkSession, path: str) -> DataFrame:
-    """Catalogue B as published: a JSON array per file, read with its declared schema."""
-    return read_json_array(spark, path, PLANETS_B)
+def read_catalogue_b_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Catalogue B as published in JSON, read with its declared schema.
+
+    By default each line holds one object or one array of objects (JSON
+    lines; files split across tasks). ``multi_line`` reads files that each
+    hold one pretty-printed array (one task per file).
+    """
+    if multi_line:
+        return read_json_array(spark, path, PLANETS_B)
+    return read_json_lines(spark, path, PLANETS_B)
 
 
 def union_catalogues(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -154,9 +161,9 @@ def catalogue_summary(spark: SparkSession, root: str) -> DataFrame:
     return summarize_by_star_class(planet_catalogue_union(spark, root))
 
 
-def catalogue_summary_from_files(spark: SparkSession, a_csv: str, b_json: str) -> DataFrame:
-    """The same summary over the published files: catalogue A as CSV, catalogue B as JSON arrays."""
-    merged = union_catalogues(read_catalogue_a_csv(spark, a_csv), read_catalogue_b_json(spark, b_json))
+def catalogue_summary_from_files(spark: SparkSession, a_csv: str, b_json: str, b_multi_line: bool = False) -> DataFrame:
+    """The same summary over the published files: catalogue A as CSV, catalogue B as JSON."""
+    merged = union_catalogues(read_catalogue_a_csv(spark, a_csv), read_catalogue_b_json(spark, b_json, b_multi_line))
     return summarize_by_star_class(reject_invalid(merged))
 
 
