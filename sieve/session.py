@@ -35,8 +35,9 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir`` (or the directory set with
     ``SparkContext.setCheckpointDir``), which must be on shared storage so
-    that any executor can read what another wrote. Only when neither is set,
-    as in a local session, a fresh local folder is created and registered.
+    that any executor can read what another wrote; without it a cluster
+    session stops with an error. Only a local session without one gets a
+    fresh local folder, created and registered here.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -44,6 +45,11 @@ def work_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
     root = configured or current
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder on shared storage: checkpoints and outputs "
+                "written by one executor must be readable by all others"
+            )
         root = tempfile.mkdtemp(prefix="sieve-work-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
