@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sieve.operators.ids import global_position
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, position: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based ``position`` column first.
@@ -26,8 +28,10 @@ def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int, p
 def top_fraction(df: DataFrame, order: list[Column], fraction: float, value: str, position: str = "rank") -> DataFrame:
     """The first ceil(fraction * m) rows in ``order``, m counting rows with non-null ``value``.
 
-    Meant for aggregated inputs (one row per group), which are small.
+    Positions come from ``global_position`` (no single-partition window);
+    the row count is a one-row aggregate joined as a broadcast.
     """
-    ranked = df.where(F.col(value).isNotNull()).withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    ranked = ranked.withColumn("_m", F.count("*").over(Window.partitionBy()))
+    kept = df.where(F.col(value).isNotNull())
+    m = kept.agg(F.count("*").alias("_m"))
+    ranked = global_position(kept, order, name=position).crossJoin(F.broadcast(m))
     return ranked.where(F.col(position) <= F.ceil(F.col("_m") * F.lit(fraction))).select(position, *df.columns)

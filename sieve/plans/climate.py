@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import nan_to_null, parse_timestamp, round_half_even
 from sieve.functions.dates import CLIMATE_TIME_FORMAT
+from sieve.operators.ids import global_position
 from sieve.operators.impute import impute_mean, impute_median, impute_most_frequent, null_counts as count_missing
 from sieve.session import fresh_dir
 from sieve.sources import read_table, stage_and_load, write_parquet
@@ -222,13 +223,13 @@ FROM a WHERE average_humidity > 54.5
 def humid_locations_ranked(spark: SparkSession, root: str, threshold: float = 54.5, digits: int = 3) -> DataFrame:
     """Locations by mean humidity (rounded first, then kept above ``threshold``), ascending.
 
-    The numbering window runs over the aggregated rows, one per location.
+    Positions are assigned without a single-partition window (``global_position``).
     """
     df = parsed(spark, root).where(F.col("location").isNotNull())
     means = df.groupBy("location").agg(round_half_even(F.avg("humidity"), digits).alias("average_humidity"))
     kept = means.where(F.col("average_humidity") > threshold)
-    w = Window.orderBy(F.col("average_humidity").asc(), F.col("location").asc())
-    return kept.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = global_position(kept, [F.col("average_humidity").asc(), F.col("location").asc()], name="rank")
+    return ranked.select("location", "average_humidity", "rank")
 
 
 RECENT_CLIMATE_SQL = f"""
