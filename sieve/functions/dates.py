@@ -83,7 +83,7 @@ def parse_date_lenient(c, formats=REGISTER_DATE_FORMATS) -> Column:
 
 
 def parse_date_with_formatter(c, formats=REGISTER_DATE_FORMATS) -> Column:
-    """Reference form of ``parse_date_lenient`` using Spark's datetime formatter for every layout."""
+    """Formatter-based form of ``parse_date_lenient``: Spark's datetime formatter for every layout."""
     t = strip(c)
     return F.coalesce(*[F.to_date(F.try_to_timestamp(t, F.lit(f))) for f in formats])
 

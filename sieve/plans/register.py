@@ -54,7 +54,7 @@ RULES = [
 
 AUDIT_AS_OF = dt.date(1946, 1, 1)
 
-# DuckDB expressions mirroring the register parsing, used by the reference SQL below.
+# DuckDB expressions mirroring the register parsing, used by the DuckDB statements below.
 _AGE_SQL = """coalesce(CAST(round_even(TRY_CAST(substr(id, 1, 4) AS DOUBLE) - TRY_CAST(substr(date_of_birth, 1, 4) AS DOUBLE), 0) AS INTEGER), 0)"""
 _TERM_SQL = "CASE WHEN regexp_full_match(trim(prison_term_day), '[+-]?[0-9]{1,18}') THEN TRY_CAST(trim(prison_term_day) AS BIGINT) END"
 _BIRTH_SQL = """coalesce(try_strptime(trim(date_of_birth), '%Y-%m-%d'), try_strptime(trim(date_of_birth), '%Y.%m.%d'),

@@ -13,6 +13,7 @@ SETTINGS = settings(
     max_examples=8, deadline=None, suppress_health_check=list(HealthCheck), phases=[Phase.explicit, Phase.reuse, Phase.generate]
 )
 
+# Made-up names for the test, with case and space variants and a missing one.
 names = st.sampled_from(["Ann", "Bob", "Cy", "Dee", "ann", " Bob", None])
 
 
