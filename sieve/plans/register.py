@@ -283,12 +283,12 @@ DATE_COLUMNS = ["date_of_birth", "sentence_begins", "sentence_expires"]
 WHOLE_COLUMNS = ["height", "number_of_children", "prison_term_day"]
 
 
-def typed_register(df: DataFrame) -> DataFrame:
+def typed_register(df: DataFrame, keep=()) -> DataFrame:
     """Trimmed text with placeholders as NULL, dates as ISO text, whole numbers and the amount.
 
     ``age`` is the trimmed id's year minus the year prefix of the trimmed birth text
     (0 when unreadable); ``ransom`` reads ``ransome`` with a decimal comma,
-    0 when missing.
+    0 when missing. Columns named in ``keep`` are carried unchanged.
     """
     cleaned = {c: F.when(~is_sentinel(c), strip(c)) for c in DOCUMENT_TEXT_COLUMNS}
     out = df.select(
@@ -296,6 +296,7 @@ def typed_register(df: DataFrame) -> DataFrame:
         year_prefix_difference(strip("id"), strip("date_of_birth")).alias("age"),
         F.coalesce(parse_decimal_comma("ransome"), F.lit(0.0)).alias("ransom"),
         "record_session",
+        *keep,
     )
     out = out.withColumns({c: format_date(parse_date_lenient(c)) for c in DATE_COLUMNS})
     out = out.withColumns({c: whole_number(c).try_cast("int") for c in WHOLE_COLUMNS})
@@ -996,8 +997,7 @@ def clean_register_table(
         raw = register(spark, root)
     out_root = out_root or fresh_dir(spark, "clean_register_table")
     flagged = spark.read.parquet(write_parquet(flag_register(raw, as_of), f"{out_root}/_flagged"))
-    typed = typed_register(flagged.drop("flags")).join(flagged.select("record_session", "flags"), "record_session")
-    typed = typed.withColumn("quarantined", F.size("flags") > 0)
+    typed = typed_register(flagged, keep=["flags"]).withColumn("quarantined", F.size("flags") > 0)
     clean = typed.where(~F.col("quarantined")).drop("flags", "quarantined", "record_session")
     held = flagged.where(F.size("flags") > 0).withColumn("flags", F.concat_ws(";", "flags"))
     if jdbc_url:
