@@ -33,5 +33,5 @@ def null_sentinels(c, tokens=MISSING_TOKENS) -> Column:
 
 
 def is_digits(c) -> Column:
-    """True when every character is a decimal digit; false for ``-1``, ``2.0``, empty and NULL."""
-    return F.coalesce(_col(c).rlike(r"^[0-9]+$"), F.lit(False))
+    """True when every character is numeric (any script); false for ``-1``, ``2.0``, empty and NULL."""
+    return F.coalesce(_col(c).rlike(r"^\p{N}+$"), F.lit(False))

@@ -147,7 +147,7 @@ _AUDIT_RULE_SQL = [
     ("future_sentences", "s > TIMESTAMP '1946-01-01'"),
     ("missing_places", "place_of_birth IS NULL OR place_of_residence IS NULL"),
     ("missing_occupation", "occupation IS NULL AND occupation_2 IS NULL AND occupation_3 IS NULL"),
-    ("child_number_invalid", "NOT coalesce(regexp_full_match(number_of_children, '[0-9]+'), false)"),
+    ("child_number_invalid", "NOT coalesce(regexp_full_match(number_of_children, '\\p{N}+'), false)"),
     ("military_service_female", "sex = 'n' AND military_service IS NOT NULL"),
     ("missing_education", "education IS NULL"),
     ("negative_ransome", "ransom < 0"),

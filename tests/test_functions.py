@@ -69,3 +69,14 @@ def test_stage_and_create_table(spark, scratch):
     loaded = stage_and_load(t, scratch + "/stage", scratch + "/table", schema)
     assert sorted(tuple(r) for r in loaded.collect()) == [(1, "x", None), (2, None, None)]
     assert spark.read.parquet(scratch + "/table").count() == 2
+
+
+def test_text_edges(spark):
+    from sieve.functions import is_digits, null_sentinels, strip
+
+    # Made-up values for the test: tabs and newlines around text, unicode digits, placeholders.
+    df = spark.createDataFrame([("\t x \n",), ("٣",), ("12",), (" n.a. ",), ("n.a",), ("N.A",), ("",), (None,)], "s string")
+    rows = df.select(strip("s").alias("t"), is_digits("s").alias("d"), null_sentinels("s").alias("n")).collect()
+    assert [r.t for r in rows] == ["x", "٣", "12", "n.a.", "n.a", "N.A", "", None]
+    assert [r.d for r in rows] == [False, True, True, False, False, False, False, False]
+    assert [r.n for r in rows] == ["\t x \n", "٣", "12", None, None, "N.A", "", None]
