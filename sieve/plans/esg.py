@@ -563,7 +563,8 @@ def esg_composite_rank(
     spark: SparkSession,
     root: str,
     weights=(0.25, 0.25, 0.25, 0.25),
-    high_risk_below: float = 0.25,
+    high_risk_below: float | None = None,
+    high_risk_share: float = 0.1,
 ) -> DataFrame:
     """Rank companies by a sustainability index and flag high-risk ones.
 
@@ -576,7 +577,8 @@ def esg_composite_rank(
     every factor has no index. ``rank`` is the position by index descending
     (ties by company id; companies without index last), computed without a
     single-partition window. ``high_risk`` marks an index below
-    ``high_risk_below``.
+    ``high_risk_below`` or, by default, in the lowest ``high_risk_share`` of
+    all indexes (below their approximate quantile at that share).
     """
     best = emissions(spark, root).groupBy("company_id").agg(
         F.max(
@@ -613,6 +615,11 @@ def esg_composite_rank(
         num = num + F.coalesce(F.col(f"{f}_scaled") * F.lit(w), F.lit(0.0))
         den = den + F.when(F.col(f"{f}_scaled").isNotNull(), F.lit(w)).otherwise(F.lit(0.0))
     df = df.withColumn("sustainability_index", F.when(den > 0, num / den))
+    if high_risk_below is None:
+        cut = df.agg(F.percentile_approx("sustainability_index", high_risk_share, 10000).alias("_cut"))
+    else:
+        cut = df.sparkSession.range(1).select(F.lit(float(high_risk_below)).alias("_cut"))
+    df = df.crossJoin(F.broadcast(cut))
     out = df.select(
         "company_id",
         "company_name",
@@ -623,7 +630,7 @@ def esg_composite_rank(
         F.col("f_renew_scaled").alias("renewable_factor"),
         F.col("f_budget_scaled").alias("budget_factor"),
         "sustainability_index",
-        F.coalesce(F.col("sustainability_index") < high_risk_below, F.lit(False)).alias("high_risk"),
+        F.coalesce(F.col("sustainability_index") < F.col("_cut"), F.lit(False)).alias("high_risk"),
     )
     ranked = global_position(out, [F.col("sustainability_index").desc_nulls_last(), F.col("company_id").asc()])
     return ranked.select("rank", *out.columns)

@@ -35,6 +35,8 @@ def test_composite_rank_is_a_permutation(spark, sf001):
     idx = [r.sustainability_index for r in rows if r.sustainability_index is not None]
     assert idx == sorted(idx, reverse=True)
     assert all(0.0 <= v <= 1.0 for v in idx)
+    risky = out.where("high_risk").count()
+    assert 0 < risky <= 0.12 * n + 1
 
 
 def test_compliance_report_one_row_per_industry(spark, sf001):
