@@ -11,59 +11,98 @@ and only groups with more than one member reach the next digit.
    must hold, so anchors with a unique digit, nearly all, are done.
 2. The second digit is the whole span that the strings of one anchor cover.
    Where it repeats, all of them do.
-3. Elsewhere a repeat begins or ends. One span of each kind is taken apart
-   into its strings, whose full hashes are the last digit.
+3. Elsewhere a repeat begins or ends. There the strings of an anchor split into
+   quarters by their distance from it; a quarter's digit is what its strings
+   have in common, most of their length.
+4. Only quarters that repeat are taken apart into strings, whose full hashes
+   are the last digit.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sieve.llm.bytetext import U, mix, rolling, signed, sliding_min, span_hash, text_runs
-from sieve.llm.staging import Staging
+from sieve.llm.bytetext import Texts, U, mix, rolling, signed, sliding_min, span_hash, text_runs
+from sieve.llm.staging import Staging, key_filter, passes
 
-#: Bytes of a gram, whose hash picks the anchors.
-GRAM = 16
+#: Bytes of a gram, whose hash picks the anchors, and parts that an anchor's strings split into.
+GRAM, PARTS = 16, 4
 
+_ANCHOR = "key long, low int, high int, anchor int, digit long, span long, " + ", ".join(
+    f"part{k} long" for k in range(PARTS)
+)
 
-def _anchors(length: int, window: int):
-    """Per anchor: its string starts (``low`` to ``high``), first digit, and hash of the span they cover."""
 
+class _Anchors(NamedTuple):
+    """Anchors of a run of texts, as positions in it, with the strings (``low`` to ``high``) they stand for."""
+
+    owner: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    at: np.ndarray
+    digit: np.ndarray
+    sums: np.ndarray
+
+
+def _anchors_of(texts: Texts, length: int, window: int) -> _Anchors | None:
+    sizes = np.diff(texts.offsets)
+    strings = np.maximum(sizes - length + 1, 0)
+    if not strings.any():
+        return None
+    sums = rolling(texts.data)
+    at = np.arange(len(texts.data) - GRAM + 1)
+    order = (mix(span_hash(sums, at, at + GRAM)) & ~U(0xFFFFFFFF)) | at.astype(U)
+    least = (sliding_min(order, window) & U(0xFFFFFFFF)).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), strings)
+    start = np.arange(len(owner)) + (texts.offsets[:-1] - np.cumsum(strings) + strings)[owner]
+    anchor = least[start]
+    edge = np.flatnonzero((anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])) + 1
+    first, last = np.concatenate([[0], edge]), np.concatenate([edge, [len(start)]]) - 1
+    at = anchor[first]
+    digit = mix(span_hash(sums, at, at + length - window + 1))
+    return _Anchors(owner[first], start[first], start[last], at, digit, sums)
+
+
+def _first_digits(length: int, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_runs(batch.column("text")):
-                size = len(texts.data)
-                if size < length:
+                if found := _anchors_of(texts, length, window):
+                    yield pa.RecordBatch.from_arrays([pa.array(signed(found.digit))], ["digit"])
+
+    return run
+
+
+def _shared_anchors(bitmap: Broadcast, length: int, window: int):
+    """Anchors whose first digit may repeat, with their further digits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = window // PARTS
+        for batch in batches:
+            for texts in text_runs(batch.column("text")):
+                if not (found := _anchors_of(texts, length, window)):
                     continue
-                sums = rolling(texts.data)
-                at = np.arange(size - GRAM + 1)
-                order = (mix(span_hash(sums, at, at + GRAM)) & ~U(0xFFFFFFFF)) | at.astype(U)
-                anchor = (sliding_min(order, window) & U(0xFFFFFFFF)).astype(np.int64)[: size - length + 1]
-                sizes = np.diff(texts.offsets)
-                owner = np.repeat(np.arange(len(sizes)), np.maximum(sizes - length + 1, 0))
-                skipped = texts.offsets[:-1] - np.concatenate([[0], np.cumsum(np.maximum(sizes - length + 1, 0))])[:-1]
-                start = np.arange(len(owner)) + skipped[owner]
-                anchor = anchor[start]
-                edge = np.flatnonzero((anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])) + 1
-                low = np.concatenate([[0], edge])
-                high = start[np.concatenate([edge, [len(start)]]) - 1]
-                anchor, owner, low = anchor[low], owner[low], start[low]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("key").take(pa.array(texts.first + owner)),
-                        pa.array((low - texts.offsets[owner]).astype(np.int32)),
-                        pa.array((high - texts.offsets[owner]).astype(np.int32)),
-                        pa.array(signed(mix(span_hash(sums, anchor, anchor + length - window + 1)))),
-                        pa.array(signed(mix(span_hash(sums, low, high + length)))),
-                    ],
-                    ["key", "low", "high", "digit", "span"],
-                )
+                keep = passes(bitmap.value, found.digit)
+                owner, low, high, at, digit = (x[keep] for x in found[:5])
+                parts = []
+                for k in range(PARTS):
+                    inside = (at - low >= k * width) & (at - high < (k + 1) * width)
+                    start = np.where(inside, at - k * width, 0)
+                    end = np.where(inside, at - (k + 1) * width + 1 + length, 0)
+                    parts.append(pa.array(signed(mix(span_hash(found.sums, start, end))), mask=~inside))
+                places = [pa.array((x - texts.offsets[owner]).astype(np.int32)) for x in (low, high, at)]
+                digits = [pa.array(signed(x)) for x in (digit, mix(span_hash(found.sums, low, high + length)))]
+                keys = batch.column("key").take(pa.array(texts.first + owner))
+                names = ["key", "low", "high", "anchor", "digit", "span", *(f"part{k}" for k in range(PARTS))]
+                yield pa.RecordBatch.from_arrays([keys, *places, *digits, *parts], names)
 
     return run
 
@@ -96,7 +135,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for text, own in zip(texts, spans):
             data, done, kept, merged = (text.as_py() or "").encode(), 0, [], []
-            for low, high in sorted((s["low"], s["high"]) for s in own):
+            for low, high in sorted((s["low"], s["high"]) for s in own or []):
                 if merged and low <= done:
                     merged[-1]["end"] = done = max(done, high)
                 else:
@@ -131,43 +170,48 @@ def repeated_spans(
     source = documents.select(
         F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("key"), F.col(text).alias("text")
     )
-    anchors = staging.keep(
-        source.select("key", "text").mapInArrow(
-            _anchors(length, window), "key long, low int, high int, digit long, span long"
-        )
-    )
-    again = anchors.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    shared = staging.keep(anchors.join(again, "digit", "left_semi"))
-    staging.drop(anchors)
+    digits = source.select("text").mapInArrow(_first_digits(length, window), "digit long")
+    again = digits.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
+    bitmap = documents.sparkSession.sparkContext.broadcast(key_filter(again, bits=28))
+    shared = staging.keep(source.select("key", "text").mapInArrow(_shared_anchors(bitmap, length, window), _ANCHOR))
+    parts = [f"part{k}" for k in range(PARTS)]
     kinds = staging.keep(
         shared.groupBy("digit", "span").agg(
-            F.count("*").alias("n"), F.min(F.struct("key", "low", "high")).alias("first")
+            F.count("*").alias("n"), F.min(F.struct("key", "low", "high", "anchor", *parts)).alias("first")
         )
     )
-    whole = shared.join(kinds.where("n > 1"), ["digit", "span"], "left_semi")
+    whole = shared.join(kinds.where("n > 1").select("digit", "span"), ["digit", "span"], "left_semi")
     mixed = kinds.groupBy("digit").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
-    ranges = (
-        kinds.join(mixed.where("kinds > 1 and least = 1"), "digit", "left_semi")
-        .groupBy("first.key")
-        .agg(F.collect_list("first").alias("ranges"))
-    )
-    suspects = shared.select("key").distinct().withColumn("suspect", F.lit(True))
-    texts = staging.keep(
-        source.join(suspects, "key", "left").select(
-            "id",
-            F.when(F.col("suspect"), F.col("key")).alias("key"),
-            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-            F.when(F.col("suspect"), F.col("text")).alias("text"),
-            F.when(F.col("suspect").isNull(), F.sha2(F.coalesce("text", F.lit("")), 256)).alias("kept_sha256"),
+    width = window // PARTS
+    quarter = F.inline(
+        F.array(
+            *(
+                F.struct(
+                    F.greatest("first.low", F.col("first.anchor") - (k + 1) * width + 1).alias("low"),
+                    F.least("first.high", F.col("first.anchor") - k * width).alias("high"),
+                    F.col(f"first.part{k}").alias("part"),
+                )
+                for k in range(PARTS)
+            )
         )
     )
+    quarters = staging.keep(
+        kinds.join(mixed.where("kinds > 1 and least = 1").select("digit"), "digit", "left_semi")
+        .select("first.key", "n", quarter)
+        .where("part is not null")
+    )
+    open_parts = quarters.groupBy("part").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
+    ranges = (
+        quarters.join(open_parts.where("kinds > 1 and least = 1").select("part"), "part", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    )
     strings = staging.keep(
-        texts.where("key is not null")
-        .select("key", "text")
+        source.select("key", "text")
         .join(ranges, "key")
         .mapInArrow(_strings(length), "key long, start int, string long")
     )
-    twice = strings.groupBy("string").agg(F.count_distinct("key", "start").alias("n")).where("n > 1").select("string")
+    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     partly = strings.join(twice, "string", "left_semi")
     spans = (
         whole.select("key", "low", (F.col("high") + length).alias("high"))
@@ -175,22 +219,11 @@ def repeated_spans(
         .groupBy("key")
         .agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     )
-    clean = texts.where("key is null").select(
-        "id", "n_bytes", F.expr("cast(array() as array<struct<start: long, end: long>>)").alias("spans"), "kept_sha256"
-    )
-    none = F.expr("cast(array() as array<struct<low: int, high: int>>)")
-    cut = (
-        texts.where("key is not null")
-        .select("id", "key", "text")
-        .join(spans, "key", "left")
-        .select("id", "text", F.coalesce("spans", none).alias("spans"))
-        .mapInArrow(
-            _cut,
-            f"id {documents.schema[doc_id].dataType.simpleString()}, n_bytes long, "
-            "spans array<struct<start: long, end: long>>, kept_sha256 string",
-        )
+    return source.join(spans, "key", "left").select("id", "text", "spans").mapInArrow(
+        _cut,
+        f"id {documents.schema[doc_id].dataType.simpleString()}, n_bytes long, "
+        "spans array<struct<start: long, end: long>>, kept_sha256 string",
     )
-    return clean.union(cut)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
