@@ -22,6 +22,15 @@ def _least_of_smaller(edges: DataFrame) -> DataFrame:
     return moved.union(least.select("u", F.col("m").alias("v")))
 
 
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every vertex has either one smaller neighbour or none, and those with one aren't themselves neighbours."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("in")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    ends = ends.groupBy("id").agg(F.sum("out").alias("out"), F.max("in").alias("in"))
+    return ends.where("out > 1 or out = 1 and in = 1").isEmpty()
+
+
 def components(edges: DataFrame, staging: Staging) -> DataFrame:
     """``id`` and ``component`` (the least id reachable, itself included) of every linked vertex.
 
@@ -36,15 +45,9 @@ def components(edges: DataFrame, staging: Staging) -> DataFrame:
     a, b = edges.columns
     edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct()
     edges = staging.keep(edges)
-    mark = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == mark:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
-                edges.select("v", "v").distinct()
-            )
-        mark = state
-        larger = _toward_least(edges).where("u > v").distinct()
-        following = staging.keep(_least_of_smaller(larger).distinct())
-        staging.drop(edges)
-        edges = following
+    while not _is_stars(edges):
+        for move in (_toward_least, _least_of_smaller):
+            moved = staging.keep(move(edges).where("u > v").distinct())
+            staging.drop(edges)
+            edges = moved
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())

@@ -1,12 +1,12 @@
 """Similarity join of documents on the Jaccard index of their word n-grams.
 
-1. Documents with equal n-gram sets form a class; one member speaks for it.
-2. MinHash signatures are cut into bands. Band and row counts follow from the
-   wanted recall at the threshold. Each class is linked with the first class in
+1. MinHash signatures are cut into bands. Band and row counts follow from the
+   wanted recall at the threshold. Each document is linked with the first one in
    its band buckets, so a bucket gives as many rows as it has members.
-3. Connected buckets form neighbourhoods that hold every pair worth checking.
-   A neighbourhood is cut into blocks of bounded size, and each pair of blocks
-   is one piece of work that compares full n-gram sets.
+2. Connected buckets form neighbourhoods that hold every pair worth checking.
+   In them, documents with equal n-gram sets form a class; one speaks for all.
+3. A neighbourhood's classes are cut into blocks of bounded size, and each pair
+   of blocks is one piece of work that compares full n-gram sets.
 
 Pairs are counted where they are compared and never written out.
 """
@@ -18,12 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.llm.bytetext import U, lists, mix, ngrams, signed, text_runs, words_of
 from sieve.llm.components import components
-from sieve.llm.staging import Staging
+from sieve.llm.staging import Staging, key_filter, passes
 
 #: N-grams and classes that one block of a neighbourhood holds, about.
 BLOCK_GRAMS, BLOCK_CLASSES = 200_000, 500
@@ -87,6 +88,16 @@ def _signatures(n: int, bands: int, rows: int):
     return run
 
 
+def _with_keys(bitmap: Broadcast):
+    """Leave out the rows whose key is surely not among those of the bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(bitmap.value, batch.column("key").to_numpy().view(U))))
+
+    return run
+
+
 def _shared_grams(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """How many n-grams each set shares with each of the others, by products of 0/1 matrices."""
     values = np.concatenate([*sets, *others])
@@ -178,51 +189,51 @@ def ngram_links(
             f"id {kind}, key long, grams long, mark_a long, mark_b long, bands array<long>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    same_set = ["grams", "mark_a", "mark_b"]
-    classes = staging.keep(
-        signed_rows.where("grams > 0")
-        .groupBy(*same_set)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("row").alias("row"),
-            F.min_by("key", "row").alias("key"),
-            F.min_by("bands", "row").alias("bands"),
-        )
-    )
-    buckets = classes.select("row", F.posexplode("bands").alias("band", "bucket"))
+    buckets = signed_rows.select("row", F.posexplode("bands").alias("band", "bucket"))
     hubs = buckets.groupBy("band", "bucket").agg(F.min("row").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = components(buckets.join(hubs, ["band", "bucket"]).select("row", "hub"), staging)
-    members = near.join(classes.select(F.col("row").alias("id"), "key", "grams", "copies"), "id")
-    blocks = F.ceil(F.greatest(F.sum("grams") / BLOCK_GRAMS, F.count("*") / BLOCK_CLASSES)).cast("int")
+    same_set = ["component", "grams", "mark_a", "mark_b"]
     members = staging.keep(
-        members.join(members.groupBy("component").agg(blocks.alias("blocks")), "component").select(
-            F.col("id").alias("row"), "key", "copies", "component", "blocks",
-            F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
-        )
-    )
+        near.withColumnRenamed("id", "row").join(signed_rows.select("row", "key", *same_set[1:]), "row")
+    )
+    classes = members.groupBy(*same_set).agg(
+        F.count("*").alias("copies"), F.min("row").alias("class_row"), F.min_by("key", "row").alias("key")
+    )
+    classes = staging.keep(classes)
+    blocks = F.ceil(F.greatest(F.sum("grams") / BLOCK_GRAMS, F.count("*") / BLOCK_CLASSES)).cast("int")
+    sizes = classes.groupBy("component").agg(blocks.alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    compared = classes.join(sizes, "component").select(
+        F.col("class_row").alias("row"), "key", "copies", "component", "blocks",
+        F.pmod(F.xxhash64("class_row"), "blocks").cast("int").alias("block"),
+    )
+    bitmap = documents.sparkSession.sparkContext.broadcast(key_filter(compared.select("key")))
+    texts = source.select("key", "text").mapInArrow(_with_keys(bitmap), "key long, text string")
     work = (
-        members.join(source.select("key", "text"), "key")
+        compared.join(texts, "key")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .select("component", "low", "high", "row", "copies", "block", "text")
     )
-    compared = staging.keep(
+    found = staging.keep(
         work.groupBy("component", "low", "high").applyInArrow(
             _compare_blocks(n, threshold), "row long, links long, root long"
         )
     )
-    links = compared.groupBy("row").agg(F.sum("links").alias("links"))
-    parts = components(compared.select("row", "root"), staging)
-    by_class = (
-        classes.select(*same_set, "copies", F.col("row").alias("class_row"))
-        .join(links.withColumnRenamed("row", "class_row"), "class_row", "left")
-        .join(parts.withColumnRenamed("id", "class_row"), "class_row", "left")
-        .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .withColumn("component_row", F.coalesce("component", "class_row"))
-        .select(*same_set, "class_row", "n_links", "component_row")
+    links = found.groupBy(F.col("row").alias("class_row")).agg(F.sum("links").alias("links"))
+    parts = components(found.select("row", "root"), staging).toDF("class_row", "part")
+    by_row = (
+        members.join(classes.drop("key"), same_set)
+        .join(links, "class_row", "left")
+        .join(parts, "class_row", "left")
+        .select(
+            "row",
+            "class_row",
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("part", "class_row").alias("component_row"),
+        )
     )
-    return signed_rows.select("id", "key", "row", *same_set).join(by_class, same_set, "left").select(
+    return signed_rows.select("id", "key", "row").join(by_row, "row", "left").select(
         "id",
         "key",
         "row",
