@@ -171,6 +171,17 @@ def mix(
     )
 
 
+def mixed_copies(documents: DataFrame, sources: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that the mix takes, with all their columns and ``copies``, how often each is to be used.
+
+    Rows that agree in id and text are taken as often as any of them.
+    """
+    taken = mix(documents, sources, doc_id, text).groupBy("key").agg(F.max(F.size("taken_for")).alias("copies"))
+    taken = taken.where("copies > 0").select(F.col("key").alias("_key"), F.col("copies").alias("_copies"))
+    joined = documents.join(taken, F.xxhash64(doc_id, text) == F.col("_key"))
+    return joined.select(*(documents[c] for c in documents.columns if c != "copies"), F.col("_copies").alias("copies"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix by source weights takes, beside its source's size and target."""
     mixed = mix(spark.read.parquet(f"{root}/documents.parquet"), F.array("source"))

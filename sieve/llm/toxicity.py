@@ -229,6 +229,15 @@ def toxic_passages(documents: DataFrame, model: ToxicWords, doc_id: str = "doc_i
     )
 
 
+def without_toxic(
+    documents: DataFrame, model: ToxicWords, limit: float = 0.3, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    toxic = toxic_passages(documents, model, doc_id, text).where(F.col("score") >= limit)
+    toxic = toxic.select(F.col("key").alias("_toxic")).distinct()
+    return documents.join(toxic, F.xxhash64(doc_id, text) == F.col("_toxic"), "left_anti")
+
+
 def held_out(doc_id: str, parts: int, part: int) -> Column:
     """Whether a document's labels are kept from training: its id's checksum falls into ``part``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % parts == part, F.lit(False))
