@@ -63,3 +63,22 @@ def passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the unsigned ``keys`` have their slot in the bitmap of ``key_filter`` set."""
     slot = keys & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def with_marked(df: DataFrame, column: str, keys: DataFrame, bits: int = 22) -> DataFrame:
+    """The rows of ``df`` whose long ``column`` may be among ``keys``, with DataFrame functions only.
+
+    The same idea as ``key_filter``: a bitmap of 2 ** ``bits`` slots, here an
+    array in a one-row table that is joined to every row. Its size doesn't
+    depend on the number of keys.
+    """
+    slot = lambda c: F.xxhash64(c).bitwiseAND(F.lit((1 << bits) - 1))
+    word = lambda c: F.shiftright(slot(c), 6)
+    bit = lambda c: slot(c).bitwiseAND(F.lit(63)).cast("int")
+    key = keys.columns[0]
+    set_ = keys.groupBy(word(key).alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(key))).alias("set"))
+    words = df.sparkSession.range(1 << (bits - 6)).join(set_, "id", "left")
+    words = words.select(F.struct("id", F.coalesce("set", F.lit(0).cast("long")).alias("set")).alias("word"))
+    bitmap = words.agg(F.array_sort(F.collect_list("word"))["set"].alias("_bitmap"))
+    taken = F.call_function("shiftrightunsigned", F.col("_bitmap")[word(column).cast("int")], bit(column))
+    return df.join(F.broadcast(bitmap), taken.bitwiseAND(F.lit(1)) == 1).drop("_bitmap")
