@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sieve.llm.components import components
 from sieve.llm.staging import Staging
 
-#: Vectors per shard and per block, about; pivots are drawn from the table, so their number follows its size.
-SHARD, BLOCK = 1500, 1000
+#: Vectors per pivot and per block, about; pivots are drawn from the table, so their number follows its size.
+SHARD, BLOCK = 300, 1000
 #: Links a node keeps, near vectors it chooses them from, and how much farther than the range a search spreads.
 LINKS, CHOICES, SLACK = 24, 64, 0.1
 
