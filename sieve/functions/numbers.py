@@ -32,7 +32,13 @@ def round_half_even(c, digits: int) -> Column:
 def whole_number(c) -> Column:
     """Trimmed text read as a whole number (optional sign, digits only), else NULL."""
     t = strip(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+
+
+def strict_double(c) -> Column:
+    """Text read as a number, NULL for anything else; a plain cast takes ``12d`` and ``5f`` for numbers."""
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(_col(c).rlike(number), _col(c).try_cast("double"))
 
 
 def parse_decimal_comma(c) -> Column:
@@ -42,7 +48,7 @@ def parse_decimal_comma(c) -> Column:
     reads as 125. Anything that is then not a number is NULL.
     """
     t = F.replace(F.replace(strip(c), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    return nan_to_null(t.try_cast("double"))
+    return strict_double(t)
 
 
 def year_prefix_difference(later, earlier) -> Column:
@@ -51,6 +57,6 @@ def year_prefix_difference(later, earlier) -> Column:
     Rounded half to even to a whole number; 0 when either prefix is not a number.
     Used for register ages: the sentence year in the record id minus the birth year.
     """
-    a = nan_to_null(F.substring(_col(later), 1, 4).try_cast("double"))
-    b = nan_to_null(F.substring(_col(earlier), 1, 4).try_cast("double"))
+    a = strict_double(F.substring(_col(later), 1, 4))
+    b = strict_double(F.substring(_col(earlier), 1, 4))
     return F.coalesce(F.rint(a - b).cast("int"), F.lit(0))

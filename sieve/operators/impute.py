@@ -61,13 +61,13 @@ def impute_median(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def ranked_value(df: DataFrame, col: str, rarest: bool = False) -> DataFrame:
-    """One row, one column ``_fill_<col>``: the commonest (or rarest) non-NULL value.
+    """One row, one column ``_fill_<col>``: the commonest (or rarest) non-NULL value, NULL if there is none.
 
     Ties go to the smallest value in binary order.
     """
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_n"))
     by_count = F.col("_n").asc() if rarest else F.col("_n").desc()
-    return counts.orderBy(by_count, F.col(col).asc()).limit(1).select(F.col(col).alias(f"_fill_{col}"))
+    return counts.orderBy(by_count, F.col(col).asc()).limit(1).agg(F.max(col).alias(f"_fill_{col}"))
 
 
 def impute_most_frequent(df: DataFrame, col: str, stats_from: DataFrame | None = None, rarest: bool = False) -> DataFrame:

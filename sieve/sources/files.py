@@ -39,8 +39,12 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """CSV with a header, replacing the last copy by default."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """CSV with a header, replacing the last copy by default.
+
+    Text keeps its surrounding spaces, and quotes are doubled as ``read_csv`` expects.
+    """
+    writer = df.write.mode(mode).option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 
@@ -77,7 +81,8 @@ def stage_and_load(df: DataFrame, stage_path: str, table_path: str, schema: Stru
     types before anything is appended. Returns the staged rows as loaded.
     """
     write_csv(df, stage_path)
-    staged = df.sparkSession.read.option("header", True).option("mode", "FAILFAST").schema(schema).csv(stage_path)
+    reader = df.sparkSession.read.option("header", True).option("escape", '"').option("multiLine", True)
+    staged = reader.option("mode", "FAILFAST").schema(schema).csv(stage_path)
     append_table(staged, table_path, fmt)
     return staged
 
