@@ -1,6 +1,7 @@
 """Each operator against a plain version of its definition, on small tables with odd rows."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -8,6 +9,8 @@ import pytest
 
 from sieve.llm import contamination, fuzzy_lines, mixture, ngram_join, personal_data, quality, repeated_spans
 from sieve.llm import chat_format, toxicity, vector_links
+from sieve.llm.components import components
+from sieve.llm.staging import Staging
 from sieve.llm.toxicity import maximal_segments
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -89,6 +92,25 @@ def test_repeated_spans_match_brute_force(documents):
     assert sorted(got) == sorted(want)
 
 
+def test_simhashes_within_two_bits_are_linked(spark):
+    rng = random.Random(5)
+    marks = [rng.getrandbits(63) for _ in range(40)]
+    marks += [m ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for m in marks[:30] for _ in range(3)]
+    marks += marks[:10]
+    rows = spark.createDataFrame(list(enumerate(marks)), "line long, mark long")
+    lines = rows.selectExpr("line", "'the same words' as words")
+    staging = Staging(spark, "simhash-test")
+    links = fuzzy_lines._matches(lines, rows, 0.8, staging)
+    found = {r.id: r.component for r in components(links, staging).collect()}
+    near = {i: {j for j, b in enumerate(marks) if (a ^ b).bit_count() <= 2} for i, a in enumerate(marks)}
+    for i in near:
+        group, grown = {i}, near[i]
+        while grown - group:
+            group |= grown
+            grown = set().union(*(near[j] for j in group))
+        assert found.get(i, i) == min(group)
+
+
 def test_lines_are_kept_once(documents):
     left = fuzzy_lines.without_repeated_lines(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS)
