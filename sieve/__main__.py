@@ -43,6 +43,7 @@ def main(argv=None) -> None:
     parser.add_argument("job", nargs="?", help="<module>.<function>, for example esg.compliance_report")
     parser.add_argument("root", nargs="?", help="folder holding the input tables")
     parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--work", help="folder for the job's own tables and stream progress; name it again to resume")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -56,7 +57,10 @@ def main(argv=None) -> None:
         spark = SparkSession.builder.appName(f"sieve {args.job}").getOrCreate()
     else:
         spark = local_session(args.cores)
-    result = fn(spark, args.root)
+    own = [p for p in inspect.signature(fn).parameters if p in ("work", "out_root", "stage_root")]
+    if args.work and not own:
+        parser.error(f"{args.job} keeps no tables or progress of its own")
+    result = fn(spark, args.root, **({own[0]: args.work} if args.work else {}))
     tables = result if isinstance(result, dict) else {"": result}
     for name, df in tables.items():
         if args.out:

@@ -35,3 +35,16 @@ def null_sentinels(c, tokens=MISSING_TOKENS) -> Column:
 def is_digits(c) -> Column:
     """True when every character is numeric (any script); false for ``-1``, ``2.0``, empty and NULL."""
     return F.coalesce(_col(c).rlike(r"^\p{N}+$"), F.lit(False))
+
+
+def is_json(c) -> Column:
+    """True when the whole text is exactly one JSON value; repeated field names are allowed.
+
+    The JSON functions stop reading after the first value. Wrapped as the only
+    item of an array, and as the first of two, the text must give one and two
+    items: text that goes on, or that closes the array itself, fails one of them.
+    """
+    c = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    first = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
+    return F.coalesce(alone & first, F.lit(False))

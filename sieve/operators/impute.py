@@ -86,16 +86,17 @@ def impute_least_frequent(df: DataFrame, col: str, stats_from: DataFrame | None
 def impute_group_mean(df: DataFrame, col: str, by: list[str], out: str) -> DataFrame:
     """New column ``out``: ``col`` where present, else the mean of ``col`` in the row's group.
 
-    Group means are aggregated first and joined back; at run time adaptive
-    execution broadcasts them when they are small and splits a hot group's
-    partition when they are not.
+    Group means are aggregated first and joined to the rows that lack a value
+    alone; all others pass without a shuffle.
     """
     keys = {k: f"_key{i}" for i, k in enumerate(by)}
     means = df.groupBy(*by).agg(F.avg(nan_to_null(col)).alias("_group_mean"))
     means = means.select(*[F.col(k).alias(a) for k, a in keys.items()], "_group_mean")
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in keys.items()]
-    joined = df.join(means, cond, "left").drop(*keys.values())
-    return joined.withColumn(out, F.coalesce(nan_to_null(col), F.col("_group_mean"))).drop("_group_mean")
+    value = nan_to_null(col)
+    filled = df.where(value.isNull()).join(means, cond, "left").drop(*keys.values())
+    filled = filled.withColumn(out, F.col("_group_mean")).drop("_group_mean")
+    return df.where(value.isNotNull()).withColumn(out, value).unionByName(filled)
 
 
 def null_counts(df: DataFrame, cols: list[str] | None = None, nan_is_missing: bool = True) -> DataFrame:

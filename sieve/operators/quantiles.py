@@ -1,9 +1,7 @@
 """Exact quantiles with linear interpolation and bounded per-task memory.
 
-Spark's exact ``percentile`` keeps one counter per distinct value of the
-group in a single aggregation buffer. That is the plan used when a cheap
-sketch shows that no group has more than ``distinct_limit`` distinct values
-(a proven bound). Beyond it, the values are counted per distinct value,
+Spark's exact ``percentile`` keeps one counter per distinct value of a group in
+a single aggregation buffer. Here the values are counted per distinct value,
 range-partitioned and sorted across many tasks, and each value's position in
 its group is computed from per-partition offsets; only the few rows holding
 the wanted positions are gathered per group.
@@ -19,8 +17,6 @@ from pyspark.sql import functions as F
 
 from sieve.session import work_root
 
-DISTINCT_LIMIT = 1_000_000
-
 
 def _cond(keys: list[str], left: str, right: str) -> Column:
     cond = F.lit(True)
@@ -37,25 +33,16 @@ def stacked(df: DataFrame, cols: dict[str, Column] | list[str], by: list[str] =
     return out.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def quantiles_of_pairs(pairs: DataFrame, keys: list[str], qs: list[float], distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
-    """One row per group of ``keys`` that has values: ``keys`` and ``q``, the array of quantiles."""
-    widest = pairs.groupBy(*keys).agg(F.approx_count_distinct("value").alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is None:
-        return pairs.select(*keys, F.lit(None).cast("array<double>").alias("q")).limit(0)
-    if widest <= distinct_limit:
-        return pairs.groupBy(*keys).agg(F.percentile("value", F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
-    return _ranked(pairs, keys, qs)
-
-
-def exact_quantiles(df: DataFrame, cols, qs: list[float], by: list[str] = (), distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols, qs: list[float], by: list[str] = ()) -> DataFrame:
     """Exact interpolated quantiles of each column in ``cols`` per group of ``by``.
 
     Returns (by..., column_name, q) for groups with at least one value.
     """
-    return quantiles_of_pairs(stacked(df, cols, list(by)), [*by, "column_name"], qs, distinct_limit)
+    return quantiles_of_pairs(stacked(df, cols, list(by)), [*by, "column_name"], qs)
 
 
-def _ranked(pairs: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+def quantiles_of_pairs(pairs: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
+    """One row per group of ``keys`` that has values: ``keys`` and ``q``, the array of quantiles."""
     work_root(pairs.sparkSession)
     counts = pairs.groupBy(*keys, "value").agg(F.count("*").alias("_n"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("value").asc()]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.functions import nan_to_null, parse_timestamp, round_half_even
@@ -29,9 +29,15 @@ def observations(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "climate_obs", COLUMNS, schema=CLIMATE)
 
 
-def parsed(spark: SparkSession, root: str) -> DataFrame:
-    """Observations with ``time`` parsed (NULL when unparsable) and NaN measures as NULL."""
+def parsed(spark: SparkSession, root: str, since: Column | None = None) -> DataFrame:
+    """Observations with ``time`` parsed (NULL when unparsable) and NaN measures as NULL.
+
+    With ``since``, an instant, only those from then on: readable times sort as
+    text, so the bound is a filter on the raw column that reaches the scan.
+    """
     df = observations(spark, root)
+    if since is not None:
+        df = df.where(F.col("time") >= F.date_format(since, CLIMATE_TIME_FORMAT))
     return df.select(
         parse_timestamp("time", CLIMATE_TIME_FORMAT).alias("time"),
         "location",
@@ -202,12 +208,14 @@ def load_time_series(
     stage_root: str | None = None,
     warehouse_table: str | None = None,
 ) -> DataFrame:
-    """Stage the re-keyed observations as CSV with a header, then bulk-append them to the warehouse."""
+    """Stage the re-keyed observations as CSV with a header, then bulk-append them to the warehouse.
+
+    Returns the rows of this load; the warehouse table keeps those of earlier ones too.
+    """
     stage_root = stage_root or fresh_dir(spark, "load_time_series")
     warehouse_table = warehouse_table or f"{stage_root}/warehouse/time_series"
     series = time_series(parsed(spark, root))
-    stage_and_load(series, f"{stage_root}/stage", warehouse_table, TIME_SERIES)
-    return spark.read.parquet(warehouse_table)
+    return stage_and_load(series, f"{stage_root}/stage", warehouse_table, TIME_SERIES)
 
 
 HUMID_LOCATIONS_RANKED_SQL = """
@@ -248,7 +256,7 @@ def _wall_clock(t: dt.datetime) -> F.Column:
 def recent_climate(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2024, 12, 29), days: int = 3) -> DataFrame:
     """Observations strictly after ``as_of`` minus ``days`` (no upper bound), with the day of month."""
     lower = _wall_clock(as_of - dt.timedelta(days=days))
-    df = parsed(spark, root).where(F.col("time") > lower)
+    df = parsed(spark, root, since=lower).where(F.col("time") > lower)
     return df.withColumn("day", F.dayofmonth("time"))
 
 
@@ -264,7 +272,7 @@ def recent_months_climate(spark: SparkSession, root: str, as_of: dt.datetime = d
     """Observations from ``as_of`` minus ``months`` calendar months (inclusive) up to ``as_of`` (exclusive)."""
     end = _wall_clock(as_of)
     start = end - F.make_ym_interval(F.lit(0), F.lit(months))
-    df = parsed(spark, root)
+    df = parsed(spark, root, since=start)
     return df.where((F.col("time") >= start) & (F.col("time") < end))
 
 

@@ -12,6 +12,8 @@ partial aggregation also absorbs a company with a very large share of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from sieve.operators.aggregate import count_if, share_of_group, zscores_of_group
 from sieve.operators.ids import global_position
 from sieve.operators.joins import left_join_facts
 from sieve.operators.ranking import top_fraction, top_k
+from sieve.session import fresh_dir
 from sieve.sources import read_table
 
 SCORES = ["environment_score", "social_score", "governance_score"]
@@ -242,22 +245,15 @@ WHERE st.industry_std > 0 AND (j.total_emissions_tons - st.industry_mean) / st.i
 
 def emission_peer_outliers(spark: SparkSession, root: str, z: float = 2.0) -> DataFrame:
     """Reports whose emissions are more than ``z`` industry deviations above the industry mean."""
-    rows = left_join_facts(
-        scores(spark, root).where(F.col("industry").isNotNull()).select("company_id", "industry"),
-        emissions(spark, root).select("company_id", "year", "total_emissions_tons"),
-        "company_id",
-    )
-    stats = rows.groupBy("industry").agg(
+    firms = scores(spark, root).where(F.col("industry").isNotNull()).select("company_id", "industry")
+    reports = emissions(spark, root).select("company_id", "year", "total_emissions_tons")
+    stats = firms.join(reports, "company_id").groupBy("industry").agg(
         F.avg("total_emissions_tons").alias("industry_mean"),
         F.stddev_samp("total_emissions_tons").alias("industry_std"),
     )
-    out = rows.join(stats, "industry").withColumn(
-        "z_score",
-        F.when(
-            F.col("industry_std") > 0,
-            (F.col("total_emissions_tons") - F.col("industry_mean")) / F.col("industry_std"),
-        ),
-    )
+    # The industry figures go to the companies, so that reports are joined on the company only.
+    out = firms.join(stats.where("industry_std > 0"), "industry").join(reports, "company_id")
+    out = out.withColumn("z_score", (F.col("total_emissions_tons") - F.col("industry_mean")) / F.col("industry_std"))
     return out.where(F.col("z_score") > z).select(
         "company_id", "industry", "year", "total_emissions_tons", "industry_mean", "industry_std", "z_score"
     )
@@ -283,24 +279,23 @@ SELECT * FROM res WHERE residual < -2 * (SELECT stddev_samp(residual) FROM res)
 def budget_residual_outliers(spark: SparkSession, root: str, z: float = 2.0) -> DataFrame:
     """Reports whose budget lies more than ``z`` residual deviations below the fitted line.
 
-    The fit and the residual deviation come from one aggregation pass: for a
-    least-squares line with intercept the residuals have mean 0 and sample
-    variance (1 - r^2) * var_samp(budget).
+    The deviation is measured on the residuals themselves in a second pass;
+    deriving it from the correlation loses all precision on a close fit.
     """
     y, x = "sustainability_budget_million", "total_emissions_tons"
     r = emissions(spark, root).where(F.col(x).isNotNull() & F.col(y).isNotNull())
     fit = r.agg(
         F.regr_slope(y, x).alias("_b"),
         F.regr_intercept(y, x).alias("_a"),
-        F.sqrt((F.lit(1.0) - F.pow(F.coalesce(F.corr(y, x), F.lit(0.0)), 2)) * F.var_samp(y)).alias("_s"),
     )
     pred = F.col("_a") + F.col("_b") * F.col(x)
-    out = (
+    fitted = (
         r.crossJoin(F.broadcast(fit))
         .withColumn("predicted_budget", pred)
         .withColumn("residual", F.col(y) - F.col("predicted_budget"))
-        .where(F.col("residual") < -z * F.col("_s"))
     )
+    spread = fitted.agg(F.stddev_samp("residual").alias("_s"))
+    out = fitted.crossJoin(F.broadcast(spread)).where(F.col("residual") < -z * F.col("_s"))
     return out.select("company_id", "year", x, y, "predicted_budget", "residual")
 
 
@@ -736,3 +731,54 @@ def compliance_report_tables(spark: SparkSession, root: str, year: int = 2023, o
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{out_root}/{name}")
     return tables
+
+
+# The report's sections: for each restated job, the columns that name its subject and its value.
+REPORT_SECTIONS = {
+    "overview": [
+        (firms_per_industry, "industry", "companies"),
+        (top_environment_scores, "company_name", "environment_score"),
+        (a_rated_energy_firms, "company_name", "environment_score"),
+    ],
+    "compliance": [
+        (noncompliant_firms_in_year, "company_name", "total_emissions_tons"),
+        (noncompliance_rate_by_industry, "industry", "no_rate"),
+        (worst_half_industries, "industry", "no_rate"),
+        (compliance_crosstab, "industry", "rate"),
+        (rating_share_by_industry, "industry", "rate"),
+    ],
+    "benchmarking": [
+        (industry_env_means, "industry", "mean_environment_score"),
+        (budget_reports_by_country, "country", "budgets"),
+        (industry_governance_zscores, "industry", "z_score"),
+    ],
+}
+
+
+def esg_report_sections(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The sustainability report as three tables: leadership overview, compliance and risk, benchmarking.
+
+    Each section is written to its own folder under ``out_root``, replacing its
+    last copy. Returns the rows of all three: which job a row restates, its
+    subject and value, and its rating and year where that job has them.
+    """
+    out_root = out_root or fresh_dir(spark, "esg_report_sections")
+    written = []
+    for section, jobs in REPORT_SECTIONS.items():
+        parts = []
+        for job, subject, value in jobs:
+            df = job(spark, root)
+            optional = {"esg_rating": "string", "year": "int"}
+            parts.append(
+                df.select(
+                    F.lit(section).alias("section"),
+                    F.lit(job.__name__).alias("report"),
+                    F.col(subject).alias("subject"),
+                    *((F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in optional.items()),
+                    F.col(value).cast("double").alias("value"),
+                )
+            )
+        rows = reduce(DataFrame.unionByName, parts)
+        rows.write.mode("overwrite").parquet(f"{out_root}/{section}")
+        written.append(spark.read.schema(rows.schema).parquet(f"{out_root}/{section}"))
+    return reduce(DataFrame.unionByName, written)

@@ -28,6 +28,7 @@ from sieve.functions import (
 from sieve.functions.scores import bin_label, lookup
 from sieve.operators.aggregate import share_of_group
 from sieve.operators.filters import differs, filter_in, filter_range, null_outside
+from sieve.operators.ids import consecutive_ids
 from sieve.operators.quality import flag_repeated, flag_rules, violation_counts
 from sieve.operators.quantiles import exact_quantiles
 from sieve.operators.ranking import top_k, top_k_per_group
@@ -867,9 +868,10 @@ def crime_severity_classes(spark: SparkSession, root: str) -> DataFrame:
     year, 3 above) and 1 for a returning offender (same name, birth date and
     birthplace in several records). ``social_status_score`` adds childhood
     status (0-2) and occupation group (0-2); ``social_status`` is low (0-1),
-    middle (2-3) or high (4). ``risk_score`` is the severity score plus two
-    points per earlier record of the person, scaled to [0, 1] by its maximum
-    possible value.
+    middle (2-3) or high (4). ``risk_score`` is half the severity score's share of
+    its maximum plus half of p / (p + 1), with p the person's earlier records by
+    start of sentence (unknown starts last): it rises with every one and stays
+    below 1.
     """
     cols = [
         "record_session", "crime", "degree_of_punishment", "prison_term_day", "childhood_status", "occupation",
@@ -877,8 +879,13 @@ def crime_severity_classes(spark: SparkSession, root: str) -> DataFrame:
     ]
     df = register(spark, root, cols).withColumns(identity_columns())
     keys = ["_name", "_birth", "_place"]
-    people = df.where(_has_identity()).groupBy(*keys).agg(F.count("*").alias("_records"))
-    df = df.join(people, keys, "left").withColumn("_records", F.coalesce("_records", F.lit(1)))
+    df = df.withColumn("_began", parse_date_lenient("sentence_begins"))
+    order = [*keys, F.col("_began").asc_nulls_last(), "id", "record_session"]
+    placed = consecutive_ids(df.where(_has_identity()), [F.col(c) if isinstance(c, str) else c for c in order], name="_at")
+    people = placed.groupBy(*keys).agg(F.count("*").alias("_records"), F.min("_at").alias("_first"))
+    known = placed.join(people, keys).withColumn("_earlier", F.col("_at") - F.col("_first")).drop("_at", "_first")
+    unknown = df.where(~F.coalesce(_has_identity(), F.lit(False)))
+    df = known.unionByName(unknown.withColumn("_records", F.lit(1)).withColumn("_earlier", F.lit(0)))
     crime_class = None
     for label, crimes in CRIME_CLASSES.items():
         cond = F.col("crime").isin(*crimes)
@@ -893,8 +900,8 @@ def crime_severity_classes(spark: SparkSession, root: str) -> DataFrame:
         + F.when(F.col("_records") > 1, 1).otherwise(0)
     )
     social = lookup("childhood_status", CHILDHOOD_POINTS, 0) + lookup("occupation", OCCUPATION_POINTS, 0)
-    prior = F.least(F.col("_records") - 1, F.lit(5))
-    max_risk = 3 + 4 + 3 + 1 + 2 * 5
+    max_severity = 3 + 4 + 3 + 1
+    repeated = F.col("_earlier") / (F.col("_earlier") + 1)
     return df.select(
         "record_session",
         "crime",
@@ -902,7 +909,7 @@ def crime_severity_classes(spark: SparkSession, root: str) -> DataFrame:
         severity.cast("int").alias("severity_score"),
         social.cast("int").alias("social_status_score"),
         F.when(social <= 1, "low").when(social <= 3, "middle").otherwise("high").alias("social_status"),
-        ((severity + 2 * prior) / F.lit(float(max_risk))).alias("risk_score"),
+        ((severity / F.lit(float(max_severity)) + repeated) / 2).alias("risk_score"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sieve.operators.ids import consecutive_ids
+from sieve.functions.text import is_json
 from sieve.session import fresh_dir
 from sieve.sources import create_table_as, read_table, write_parquet
 
@@ -51,14 +52,12 @@ FROM user_feed_one
 
 def land_raw(files: DataFrame) -> DataFrame:
     """One raw row per staged file: the text unchanged, whether it parses, and its record count."""
-    parsed = F.try_parse_json("payload")
-    items = F.try_variant_get(parsed, "$", "array<variant>")
     return files.select(
         "file_name",
         F.col("payload").alias("raw"),
-        parsed.isNotNull().alias("valid"),
-        F.size(items).cast("int").alias("records"),
-    ).withColumn("records", F.when(F.col("records") >= 0, F.col("records")))
+        is_json("payload").alias("valid"),
+        F.when(is_json("payload"), F.json_array_length("payload")).alias("records"),
+    )
 
 
 def land_raw_user_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -80,14 +79,12 @@ FROM e
 def flatten(files: DataFrame) -> DataFrame:
     """One typed row per object of every file holding a valid JSON array; other files are skipped.
 
-    Parsing is native (``try_parse_json``); each array is expanded with its
-    0-based position, and fields are read by path (absent fields are NULL).
+    Each array is expanded into the texts of its items with their 0-based
+    position, and fields are read by path (absent fields are NULL).
     """
-    items = F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")
-    exploded = files.select("file_name", F.posexplode(items).alias("position", "o"))
-    fields = {
-        name: F.try_variant_get(F.col("o"), f"$.{name}", kind) for name, kind in USER_FIELDS.items()
-    }
+    arrays = files.where(is_json("payload") & F.json_array_length("payload").isNotNull())
+    exploded = arrays.select("file_name", F.posexplode(F.from_json("payload", "array<string>")).alias("position", "o"))
+    fields = {name: F.get_json_object("o", f"$.{name}").try_cast(kind) for name, kind in USER_FIELDS.items()}
     return exploded.select(
         "file_name",
         F.col("position").cast("int").alias("position"),
