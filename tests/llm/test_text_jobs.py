@@ -118,6 +118,16 @@ def test_lines_are_kept_once(documents):
     assert len(lines) == len({" ".join(words(x)) for x in lines})
 
 
+def test_lines_of_any_length_have_a_simhash(spark):
+    from pyspark.sql import functions as F
+
+    # made up for the test: 70,000 words, and one word repeated as often, whose hash is then the SimHash
+    texts = [" ".join(f"w{i}" for i in range(70_000)), *(" ".join([w] * n) for w in "abcd" for n in (1, 32_767, 70_000))]
+    lines = spark.createDataFrame([(t,) for t in texts], "words string").withColumn("line", F.xxhash64("words"))
+    marks = [r.mark for r in fuzzy_lines.with_simhashes(lines.withColumn("first", F.left("words", F.lit(2)))).sort("first").collect()]
+    assert len(marks) == 13 and len(set(marks)) == 5
+
+
 def test_mixture(documents):
     from pyspark.sql import functions as F
 
