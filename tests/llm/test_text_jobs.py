@@ -111,6 +111,17 @@ def test_simhashes_within_two_bits_are_linked(spark):
         assert found.get(i, i) == min(group)
 
 
+def test_all_similar_lines_of_a_crowded_place_are_linked(spark):
+    # made up for the test: one word repeated, where five and more are near-equal to one more, and three other groups
+    texts = [" ".join(["word"] * n) for n in range(1, 61)]
+    texts += [f"{c * 30}{end}" for c in "xyz" for end in ("", "a", "bc", "def")]
+    lines = spark.createDataFrame([(k * 7919 % 101, t, 5) for k, t in enumerate(texts)], "line long, words string, mark long")
+    staging = Staging(spark, "crowd-test")
+    links = fuzzy_lines._matches(lines.select("line", "words"), lines.select("line", "mark"), 0.8, staging)
+    parts = {r.id: r.component for r in components(links, staging).collect()}
+    assert len(parts) == 56 + 12 and len(set(parts.values())) == 1 + 3
+
+
 def test_lines_are_kept_once(documents):
     left = fuzzy_lines.without_repeated_lines(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS)
