@@ -122,6 +122,20 @@ def test_all_similar_lines_of_a_crowded_place_are_linked(spark):
     assert len(parts) == 56 + 12 and len(set(parts.values())) == 1 + 3
 
 
+def test_edited_lines_are_found(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
+    pairs = []
+    for n in [*range(12, 72), *[1, 2, 4, 6] * 5]:
+        # made up for the test: every tenth word replaced by one of its length, or one letter in short lines
+        a = [word() for _ in range(n)] if n > 6 else ["".join(rng.choices("abcdefghij", k=7)) for _ in range(n)]
+        b = [w if k % 10 != 5 else "".join(rng.choices("klmn", k=len(w))) for k, w in enumerate(a)] if n > 6 else [a[0][:3] + "z" + a[0][4:], *a[1:]]
+        pairs.append((" ".join(a), " ".join(b)))
+    documents = spark.createDataFrame([(k, "\n".join(p)) for k, p in enumerate(pairs)], "doc_id long, text string")
+    stay = fuzzy_lines.fuzzy_line_groups(documents).where("stays").count()
+    assert len(pairs) <= stay <= 1.05 * len(pairs)
+
+
 def test_lines_are_kept_once(documents):
     left = fuzzy_lines.without_repeated_lines(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS)
