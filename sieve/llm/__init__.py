@@ -10,6 +10,9 @@
 * ``quality``          gradient-boosted trees over document statistics
 * ``personal_data``    patterns and a character tagger for personal data
 * ``repeated_spans``   byte spans that occur more than once in a corpus
+* ``hard_negatives``   vectors of other labels that come near an anchor's positives
+* ``bpe``              streaming byte-pair encoding and incremental decoding
+* ``manifest``         a Merkle root for a dataset, with a witness for each row
 
 ``bytetext``, ``staging`` and ``components`` hold what they share.
 """

@@ -300,7 +300,8 @@ def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda column: F.array_join(
         F.transform(F.array_sort(column), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ","
     )
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return spans.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(listed(F.col("found")), 256).alias("base_sha256"),
         listed(F.concat("found", "added")).alias("spans"),

@@ -27,6 +27,12 @@ SHARD, BLOCK = 300, 1000
 LINKS, CHOICES, SLACK = 24, 64, 0.1
 
 
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, also those whose squares would be too small or too large for a double."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def pruned_graph(near: np.ndarray, alpha: float = 1.2) -> np.ndarray:
     """Links of each node by robust pruning, -1 for none, from the matrix of cosines.
 
@@ -62,9 +68,10 @@ def range_search(near: np.ndarray, graph: np.ndarray, queries: np.ndarray, least
         steps = np.concatenate([graph[at], at[:, None]], axis=1)
         best = np.where(steps >= 0, near[queries[:, None], steps], -3).argmax(axis=1)
         ahead = steps[np.arange(len(at)), best]
-        if (near[queries, ahead] <= near[queries, at]).all():
+        closer = near[queries, ahead] > near[queries, at]
+        if not closer.any():
             break
-        at = ahead
+        at = np.where(closer, ahead, at)
     seen = np.zeros((len(queries), n), bool)
     q = np.concatenate([np.arange(len(queries))] * 2)
     node = np.concatenate([at, queries])
@@ -90,8 +97,7 @@ def _shard_links(least: float):
         block, shard = table["block"].to_numpy(), table["shard"][0].as_py()
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         shards = np.stack(table["shards"].to_pylist())
-        x = np.stack(table["vector"].to_numpy()).astype(np.float64)
-        x /= np.linalg.norm(x, axis=1)[:, None]
+        x = unit_rows(np.stack(table["vector"].to_numpy()).astype(np.float64))
         near = x @ x.T
         graph = pruned_graph(near)
         links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -165,8 +171,8 @@ def vector_links(
                     shards.append([-1] * overlap)
                     continue
                 key = pivots.values.field("shard").to_numpy()
-                table = np.stack(pivots.values.field("pivot").to_numpy(zero_copy_only=False))
-                score = table @ x.values.to_numpy() / np.linalg.norm(table, axis=1)
+                table = unit_rows(np.stack(pivots.values.field("pivot").to_numpy(zero_copy_only=False)))
+                score = table @ unit_rows(x.values.to_numpy()[None])[0]
                 best = key[np.argsort(-score, kind="stable")[:overlap]].tolist()
                 shards.append(best + best[-1:] * (overlap - len(best)))
             columns = [batch.column(c) for c in ("row", "copies", "vector")]

@@ -254,3 +254,20 @@ def test_tagger_gradient():
         tagger.w[name][at] -= 2e-5
         assert (up - likelihood()) / 2e-5 == pytest.approx(gradient[name][at], rel=1e-3)
         tagger.w[name][at] += 1e-5
+
+
+def test_personal_data_counts_by_kind(spark, tmp_path):
+    # made-up addresses and numbers
+    texts = ["a@b.c and 4539578763621486 or +1 (555) 555-0100", "1.2.3.4 9.9.9.9 x@y.com", "nothing", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in personal_data.documents_with_personal_data(spark, str(tmp_path)).collect()}
+    assert [tuple(rows[i])[1:5] for i in range(5)] == [(1, 0, 1, 1), (1, 2, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0), (0, 0, 0, 0)]
+    base = "email:0:5,card:10:26,phone:30:47"
+    assert rows[0].base_sha256 == hashlib.sha256(base.encode()).hexdigest() and rows[0].spans == base
+    assert rows[4].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_very_small_and_large_vectors_end_and_link(spark):
+    rows = [(1, [1e-200] * 4, 0), (2, [1e-200] * 3 + [1.1e-200], 0), (3, [1e200] * 4, 0), (4, [1.0, -1.0, 1.0, -1.0], 0)]
+    got = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.id: (r.n_links, r.component) for r in got.collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4)}
