@@ -43,8 +43,12 @@ def is_json(c) -> Column:
     The JSON functions stop reading after the first value. Wrapped as the only
     item of an array, and as the first of two, the text must give one and two
     items: text that goes on, or that closes the array itself, fails one of them.
+    They also take single quotes and raw line breaks inside strings, which
+    the strict parse of the same array refuses.
     """
     c = _col(c)
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    wrapped = F.concat(F.lit("["), c, F.lit("]"))
+    alone = F.json_array_length(wrapped) == 1
     first = F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
-    return F.coalesce(alone & first, F.lit(False))
+    strict = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(alone & first & strict, F.lit(False))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.functions import nan_to_null, parse_timestamp, round_half_even
@@ -335,3 +335,42 @@ def publish_climate_messages(spark: SparkSession, root: str, sink: str | None =
     sink = sink or fresh_dir(spark, "climate_messages")
     write_messages(messages, fmt, sink, options or {})
     return spark.read.format(fmt).load(sink)
+
+
+HEAT_WAVES_SQL = """
+WITH o AS (SELECT DISTINCT * FROM climate_obs),
+r AS (SELECT location, CAST(try_strptime(time, '%Y-%m-%d %H:%M:%S') AS DATE) AS day, temperature FROM o
+      WHERE location IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+d AS (SELECT location, day, avg(temperature) AS t FROM r WHERE day IS NOT NULL GROUP BY ALL),
+k AS (SELECT *, count(*) OVER (PARTITION BY location ORDER BY t DESC RANGE UNBOUNDED PRECEDING) AS warmer,
+             count(*) OVER (PARTITION BY location) AS days FROM d),
+h AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY location ORDER BY day) AS INTEGER) AS run FROM k WHERE 10 * warmer <= days)
+SELECT location, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INTEGER) AS days, max(t) AS peak_temperature
+FROM h GROUP BY location, run HAVING count(*) >= 3
+"""
+
+
+def daily_temperatures(df: DataFrame) -> DataFrame:
+    """Mean temperature per location and date; rows that are equal in every column count once."""
+    read = df.distinct().select(parse_timestamp("time", CLIMATE_TIME_FORMAT).cast("date").alias("day"), "location", nan_to_null("temperature").alias("t"))
+    return read.dropna().groupBy("location", "day").agg(F.avg("t").alias("temperature"))
+
+
+def heat_waves(spark: SparkSession, root: str, warmest: int = 10, least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` dates that are among the warmest ``warmest`` percent of their location's days.
+
+    Equally warm days rank alike, below all of them. A date without readings
+    ends a run. A location's readings are first reduced to one row per date,
+    so the windows grow with the calendar and not with the readings.
+    """
+    days = daily_temperatures(observations(spark, root))
+    place = Window.partitionBy("location")
+    as_warm = F.count("*").over(place.orderBy(F.desc("temperature")).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    hot = days.withColumns({"_rank": as_warm, "_days": F.count("*").over(place)}).where(F.col("_rank") * 100 <= F.col("_days") * warmest)
+    # within a run, dates and their numbers rise together
+    run = F.date_sub("day", F.row_number().over(place.orderBy("day")))
+    waves = hot.withColumn("_run", run).groupBy("location", "_run").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"),
+        F.count("*").cast("int").alias("days"), F.max("temperature").alias("peak_temperature"),
+    )
+    return waves.where(F.col("days") >= least_days).drop("_run")

@@ -624,26 +624,24 @@ FROM r LEFT JOIN g ON r.n = g.n AND r.b = g.b AND r.p = g.p
 """
 
 
-def repeat_offender_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Per record: whether its person appears in more than one record, and the person's distinct crimes.
+def with_repeat_flags(df: DataFrame) -> DataFrame:
+    """Add ``has_identity``, ``repeat_offender_flag`` and ``distinct_crimes`` to register records.
 
+    A record is a returning offender's when its person has more than one.
     Persons are aggregated first (record count and distinct crimes, with
     partial aggregation), then joined back to the records.
     """
-    df = register(spark, root, ["record_session", "name", "date_of_birth", "place_of_birth", "crime"])
-    df = df.withColumns(identity_columns())
     keys = ["_name", "_birth", "_place"]
-    people = (
-        df.where(_has_identity())
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_n"), F.count_distinct("crime").alias("distinct_crimes"))
-    )
-    out = df.join(people, keys, "left")
-    return out.select(
-        "record_session",
-        F.coalesce(F.col("_n") > 1, F.lit(False)).alias("repeat_offender_flag"),
-        F.col("distinct_crimes").cast("long").alias("distinct_crimes"),
-    )
+    df = df.withColumns(identity_columns()).withColumn("has_identity", _has_identity())
+    people = df.where("has_identity").groupBy(*keys).agg(F.count("*").alias("_n"), F.count_distinct("crime").alias("distinct_crimes"))
+    out = df.join(people, keys, "left").withColumn("repeat_offender_flag", F.coalesce(F.col("_n") > 1, F.lit(False)))
+    return out.drop(*keys, "_n")
+
+
+def repeat_offender_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per record: whether its person appears in more than one record, and the person's distinct crimes."""
+    df = register(spark, root, ["record_session", "name", "date_of_birth", "place_of_birth", "crime"])
+    return with_repeat_flags(df).select("record_session", "repeat_offender_flag", F.col("distinct_crimes").cast("long").alias("distinct_crimes"))
 
 
 YEARLY_ARREST_TREND_SQL = f"""
@@ -1053,11 +1051,15 @@ GROUP BY p.place
 
 
 RECIDIVISM_BY_LITERACY_SQL = f"""
-WITH f AS ({REPEAT_OFFENDER_FLAGS_SQL})
-SELECT c.literacy, count(*) AS records, sum(CAST(f.repeat_offender_flag AS BIGINT)) AS repeat_records,
-       sum(CAST(f.repeat_offender_flag AS BIGINT)) / count(*) AS repeat_share
-FROM captives c JOIN f ON c.record_session = f.record_session
-GROUP BY c.literacy
+WITH r AS (
+  SELECT literacy, CASE WHEN name <> 'n.a' THEN name END AS n, {_DATE_SQL.format(c="date_of_birth")} AS b, trim(place_of_birth) AS p
+  FROM captives
+), f AS (
+  SELECT literacy, n IS NOT NULL AND b IS NOT NULL AND p IS NOT NULL AND count(*) OVER (PARTITION BY n, b, p) > 1 AS again FROM r
+)
+SELECT literacy, count(*) AS records, count(*) FILTER (WHERE again) AS repeat_records,
+       count(*) FILTER (WHERE again) / count(*) AS repeat_share
+FROM f GROUP BY literacy
 """
 
 
@@ -1070,9 +1072,7 @@ def recidivism_by_literacy(spark: SparkSession, root: str) -> DataFrame:
     per literacy value (exact text, NULL its own group): ``records``,
     ``repeat_records`` and ``repeat_share``.
     """
-    flags = repeat_offender_flags(spark, root)
-    lit = register(spark, root, ["record_session", "literacy"])
-    df = lit.join(flags, "record_session")
+    df = with_repeat_flags(register(spark, root, ["name", "date_of_birth", "place_of_birth", "crime", "literacy"]))
     out = df.groupBy("literacy").agg(
         F.count("*").alias("records"), F.sum(F.col("repeat_offender_flag").cast("long")).alias("repeat_records")
     )

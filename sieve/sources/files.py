@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Stands for a missing value in staged files, where an empty text must stay one.
+STAGED_NULL = "\u2400"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """UTF-8 CSV with a header; an empty field is missing."""
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    """UTF-8 CSV with a header; an empty field is missing, and quoted text may hold line breaks."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -38,12 +42,13 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType | None =
     return reader.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null: str = "") -> str:
     """CSV with a header, replacing the last copy by default.
 
     Text keeps its surrounding spaces, and quotes are doubled as ``read_csv`` expects.
+    ``null`` is written for missing values.
     """
-    writer = df.write.mode(mode).option("header", True).option("escape", '"')
+    writer = df.write.mode(mode).option("header", True).option("escape", '"').option("nullValue", null)
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
@@ -78,10 +83,11 @@ def stage_and_load(df: DataFrame, stage_path: str, table_path: str, schema: Stru
 
     The stage is the hand-off a warehouse bulk load reads; reading it back
     with the declared schema checks that every staged value fits the target
-    types before anything is appended. Returns the staged rows as loaded.
+    types before anything is appended. Missing values are staged as a mark of
+    their own, so that an empty text stays one. Returns the staged rows as loaded.
     """
-    write_csv(df, stage_path)
-    reader = df.sparkSession.read.option("header", True).option("escape", '"').option("multiLine", True)
+    write_csv(df, stage_path, null=STAGED_NULL)
+    reader = df.sparkSession.read.option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", STAGED_NULL)
     staged = reader.option("mode", "FAILFAST").schema(schema).csv(stage_path)
     append_table(staged, table_path, fmt)
     return staged

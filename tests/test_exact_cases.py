@@ -58,3 +58,22 @@ def test_report_sections_restate_their_jobs(spark, sf001, scratch):
         for job, _, _ in jobs:
             assert counts.get((section, job.__name__), 0) == job(spark, sf001).count()
     assert spark.read.parquet(f"{scratch}/compliance").where("section <> 'compliance'").isEmpty()
+
+
+def test_json_is_judged_strictly(spark):
+    # made-up texts, some of them deliberately malformed
+    good = ['{"a": 1, "a": 2}', "[]", '[{"id": 5}]', '"x"', " 7 ", '"a\\nb"', "null"]
+    bad = ["{'a': 1}", "[{'id': 5}]", '"a\nb"', '[{"a": 1', '{"a": 1} x', "1,2", "", "]["]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json("t").alias("ok")).collect()
+    assert {r.t for r in rows if r.ok} == set(good)
+
+
+def test_staged_and_written_csv_keep_every_text(spark, scratch):
+    from sieve.sources import read_csv, stage_and_load, write_csv
+
+    texts = ["", None, "l1\nl2", " x ", 'a "b", c', "\\N", "null"]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    loaded = stage_and_load(table, f"{scratch}/stage", f"{scratch}/table", table.schema)
+    assert [r.text for r in loaded.sort("id").collect()] == texts
+    back = read_csv(spark, write_csv(table, f"{scratch}/csv"), table.schema).sort("id").collect()
+    assert [r.text for r in back] == [t or None for t in texts]
