@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 #: Longest word in bytes that is merged whole, and bytes that a longer word's buffer takes in at a time.
 SHORT, PIECE = 64, 1024
 #: Characters of a text that are split at a time, words that are merged together, and words that a task remembers at most.
-STRETCH, TOGETHER, REMEMBERED = 1 << 16, 1 << 18, 1 << 20
+STRETCH, TOGETHER, REMEMBERED = 1 << 16, 1 << 17, 1 << 18
+#: Rows that are held in Python at a time.
+ROWS = 500
 
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 _SPACE = re.compile("[ \n]")
@@ -266,6 +268,11 @@ class Decoder:
         return "".join(self.stream(ids[k : k + STRETCH] for k in range(0, len(ids), STRETCH)))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS))
+
+
 def encoded(documents: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``tokens`` (list of token ids) of every row.
 
@@ -275,7 +282,7 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id"
     encoder = Encoder(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = list(encoder.encode(value.as_py() or "" for value in batch.column("text")))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
@@ -295,8 +302,8 @@ def decoded(tokens: DataFrame, vocabulary: Vocabulary, pieces: bool = False) ->
     decoder = Decoder(vocabulary, pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [decoder.decode(value.values.to_pylist() if value.is_valid else []) for value in batch.column("tokens")]
+        for batch in _slices(batches):
+            texts = [decoder.decode(value.values.to_numpy() if value.is_valid else []) for value in batch.column("tokens")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in tokens.schema)}, decoded string")
