@@ -90,7 +90,8 @@ def witnessed(nodes: DataFrame, staging: Staging) -> DataFrame:
     """Witness and root for the nodes of many trees: ``nodes`` has tree, place (from 0), node (its hash) and row (kept)."""
     schema = StructType().add("tree", "string").add("block", "long").add("place", "long").add("row", nodes.schema["row"].dataType)
     schema = schema.add("witness", ArrayType(StringType())).add("root", "string")
-    blocks = nodes.withColumn("block", F.shiftright("place", LEVELS)).groupBy("tree", "block")
+    # dealt by both, as the rows of a large tree may come dealt by tree alone
+    blocks = nodes.withColumn("block", F.shiftright("place", LEVELS)).repartition("tree", "block").groupBy("tree", "block")
     grown = staging.keep(blocks.applyInArrow(_grow, schema))
     if grown.where("block > 0").isEmpty():
         return grown.drop("block")
