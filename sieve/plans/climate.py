@@ -374,3 +374,31 @@ def heat_waves(spark: SparkSession, root: str, warmest: int = 10, least_days: in
         F.count("*").cast("int").alias("days"), F.max("temperature").alias("peak_temperature"),
     )
     return waves.where(F.col("days") >= least_days).drop("_run")
+
+
+def daily_climate_series(spark: SparkSession, root: str) -> DataFrame:
+    """A series without gaps per location: one row per date from its first to its last, with the mean of each measure.
+
+    Dates without a value get one from the straight line between their nearest
+    neighbours that have one, and none at the ends. Readings are reduced to one
+    row per date first; the lines are drawn over those.
+    """
+    read = observations(spark, root).distinct().select(
+        parse_timestamp("time", CLIMATE_TIME_FORMAT).cast("date").alias("date"), "location", *[nan_to_null(m).alias(m) for m in MEASURES]
+    )
+    known = read.where(F.col("date").isNotNull() & F.col("location").isNotNull())
+    days = known.groupBy("location", "date").agg(F.count("*").alias("readings"), *[F.avg(m).alias(m) for m in MEASURES])
+    calendar = days.groupBy("location").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    series = calendar.join(days, ["location", "date"], "left")
+    points = {m: F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("value"))) for m in MEASURES}
+    place = Window.partitionBy("location")
+    for side, order in (("before", F.asc("date")), ("after", F.desc("date"))):
+        nearest = place.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        series = series.withColumns({f"_{m}_{side}": F.last(p, ignorenulls=True).over(nearest) for m, p in points.items()})
+
+    def filled(m: str) -> Column:
+        a, b = F.col(f"_{m}_before"), F.col(f"_{m}_after")
+        way = F.datediff("date", a["date"]) / F.datediff(b["date"], a["date"])
+        return F.when(F.col(m).isNotNull(), F.col(m)).otherwise(a["value"] + (b["value"] - a["value"]) * way).alias(m)
+
+    return series.select("location", "date", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), *map(filled, MEASURES))

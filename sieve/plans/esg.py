@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sieve.functions import round_half_even
@@ -631,44 +631,39 @@ def esg_composite_rank(
     return ranked.select("rank", *out.columns)
 
 
-def compliance_report(spark: SparkSession, root: str) -> DataFrame:
+def compliance_report(spark: SparkSession, root: str, worst: float = 0.5) -> DataFrame:
     """The overview, compliance and benchmarking report, one row per industry.
 
     Combines per industry: companies (overview), share of non-compliant
-    reports and whether the industry is in the worse half (compliance), mean
-    environment score, mean governance score and its z-score among industries
-    and total sustainability budget (benchmarking). Every part is an
-    aggregate of at most one row per industry, so the combining joins are
-    between small inputs.
+    reports and whether the industry is among the ``worst`` share of them
+    (compliance), mean environment score, mean governance score and its z-score
+    among industries and total sustainability budget (benchmarking).
+
+    Reports are summed once per company and companies once per industry, so
+    each table is read once. Ranks and z-scores compare industries, of which
+    there is one row each.
     """
-    firms = firms_per_industry(spark, root)
-    rates = noncompliance_rate_by_industry(spark, root)
-    worst = worst_half_industries(spark, root).select("industry", F.lit(True).alias("worst_half"))
-    env = industry_env_means(spark, root)
-    gov = industry_governance_zscores(spark, root).withColumnRenamed("z_score", "governance_z_score")
     per_company = _per_company(
-        spark, root, F.sum("sustainability_budget_million").alias("b"), F.count("*").alias("reports")
+        spark, root, F.sum("sustainability_budget_million").alias("budget"), F.count("*").alias("reports"),
+        count_if(F.col("reporting_compliance") == "No").alias("no"), F.count("reporting_compliance").alias("flags"),
     )
-    budget = (
-        scores(spark, root)
-        .where(F.col("industry").isNotNull())
-        .select("company_id", "industry")
-        .join(per_company, "company_id", "left")
-        .groupBy("industry")
-        .agg(F.sum("b").alias("total_budget_million"), F.coalesce(F.sum("reports"), F.lit(0)).cast("long").alias("reports"))
+    firms = scores(spark, root).where(F.col("industry").isNotNull())
+    industries = firms.join(per_company, "company_id", "left").groupBy("industry").agg(
+        F.count("*").alias("companies"),
+        F.coalesce(F.sum("reports"), F.lit(0)).cast("long").alias("reports"),
+        (F.sum("no") / F.nullif(F.sum("flags"), F.lit(0))).alias("no_rate"),
+        round_half_even(F.avg("environment_score"), 3).alias("mean_environment_score"),
+        F.avg("governance_score").alias("mean_governance_score"),
+        F.sum("budget").alias("total_budget_million"),
     )
-    out = firms.join(budget, "industry", "left").join(rates, "industry", "left").join(worst, "industry", "left")
-    out = out.join(env, "industry", "left").join(gov, "industry", "left")
-    return out.select(
-        "industry",
-        "companies",
-        "reports",
-        "no_rate",
-        F.coalesce(F.col("worst_half"), F.lit(False)).alias("worst_half"),
-        "mean_environment_score",
-        "mean_governance_score",
-        "governance_z_score",
-        "total_budget_million",
+    everything = Window.partitionBy()
+    place = F.row_number().over(everything.orderBy(F.col("no_rate").desc_nulls_last(), "industry"))
+    spread = F.stddev_samp("mean_governance_score").over(everything)
+    z_score = (F.col("mean_governance_score") - F.avg("mean_governance_score").over(everything)) / F.nullif(spread, F.lit(0.0))
+    return industries.select(
+        "industry", "companies", "reports", "no_rate",
+        (F.col("no_rate").isNotNull() & (place <= F.ceil(F.count("no_rate").over(everything) * F.lit(worst)))).alias("worst_half"),
+        "mean_environment_score", "mean_governance_score", round_half_even(z_score, 4).alias("governance_z_score"), "total_budget_million",
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.plans.esg import SCORES, emissions, scores
+from sieve.plans.esg import SCORES, budget_residual_outliers, emission_peer_outliers, emissions, scores
 from sieve.sources import read_table
 
 #: Figures of a yearly report that are compared between its versions.
@@ -107,3 +109,60 @@ def conflicting_emission_reports(spark: SparkSession, root: str) -> DataFrame:
     )
     named = with_company_name(versions.where("versions > 1"), spark, root)
     return named.select("company_id", "company_name", "year", "measure", "versions", "lowest", "highest")
+
+
+#: The checks of ``audit_companies`` by the name of the column that counts their years.
+CHECKS = {
+    "high_emission_years": emission_peer_outliers,
+    "low_budget_years": budget_residual_outliers,
+    "score_jump_years": esg_score_jumps,
+    "conflict_years": conflicting_emission_reports,
+}
+
+
+def audit_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Every company that fails a check, with the number of years for which each of the four has a finding."""
+    found = [job(spark, root).select("company_id", F.col("year").cast("int").alias("year"), F.lit(name).alias("check")) for name, job in CHECKS.items()]
+    years = reduce(DataFrame.union, found).distinct()
+    counts = years.groupBy("company_id").agg(*[F.count_if(F.col("check") == name).alias(name) for name in CHECKS])
+    failed = sum(((F.col(name) > 0).cast("int") for name in CHECKS), F.lit(0))
+    return with_company_name(counts, spark, root).select("company_id", "company_name", *CHECKS, failed.alias("failed_checks"))
+
+
+NET_ZERO_OUTLOOK_SQL = """
+WITH v AS (SELECT DISTINCT company_id, year, total_emissions_tons AS t FROM carbon_emissions
+           WHERE total_emissions_tons IS NOT NULL AND NOT isnan(total_emissions_tons)),
+y AS (SELECT company_id, year, avg(t) AS t FROM v GROUP BY ALL),
+f AS (SELECT company_id, count(*) AS years, regr_slope(t, year) AS slope, avg(t) AS mt, avg(year) AS my FROM y GROUP BY 1 HAVING count(*) > 1),
+g AS (SELECT company_id, net_zero_target_year AS target_year,
+             row_number() OVER (PARTITION BY company_id ORDER BY year DESC, net_zero_target_year DESC) AS k
+      FROM carbon_emissions WHERE net_zero_target_year IS NOT NULL)
+SELECT f.company_id, e.company_name, years, slope, target_year, mt + slope * (target_year - my) AS projected_emissions,
+       mt + slope * (target_year - my) <= 0 AS on_track
+FROM f JOIN g ON f.company_id = g.company_id AND k = 1 LEFT JOIN esg_scores e ON f.company_id = e.company_id
+"""
+
+
+def net_zero_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Emissions that each company's trend gives for the net-zero year it last announced.
+
+    The trend is the least-squares line through its yearly emissions; of
+    several figures for a year, the mean of the different ones counts.
+    """
+    reports = emissions(spark, root)
+    tons = F.col("total_emissions_tons")
+    yearly = (
+        reports.where(tons.isNotNull() & ~F.isnan(tons)).select("company_id", "year", "total_emissions_tons").distinct()
+        .groupBy("company_id", "year").agg(F.avg(tons).alias("tons"))
+    )
+    trend = yearly.groupBy("company_id").agg(
+        F.count("*").alias("years"), F.regr_slope("tons", "year").alias("slope"), F.avg("tons").alias("_tons"), F.avg("year").alias("_year")
+    )
+    aim = reports.where(F.col("net_zero_target_year").isNotNull()).groupBy("company_id").agg(
+        F.max(F.struct("year", "net_zero_target_year"))["net_zero_target_year"].alias("target_year")
+    )
+    out = trend.where("years > 1").join(aim, "company_id")
+    out = out.withColumn("projected_emissions", F.col("_tons") + F.col("slope") * (F.col("target_year") - F.col("_year")))
+    return with_company_name(out, spark, root).select(
+        "company_id", "company_name", "years", "slope", "target_year", "projected_emissions", (F.col("projected_emissions") <= 0).alias("on_track")
+    )

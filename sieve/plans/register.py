@@ -624,6 +624,11 @@ FROM r LEFT JOIN g ON r.n = g.n AND r.b = g.b AND r.p = g.p
 """
 
 
+def with_identity(df: DataFrame) -> DataFrame:
+    """Add the parts of the person's identity, and ``has_identity``: whether none of them is missing."""
+    return df.withColumns(identity_columns()).withColumn("has_identity", _has_identity())
+
+
 def with_repeat_flags(df: DataFrame) -> DataFrame:
     """Add ``has_identity``, ``repeat_offender_flag`` and ``distinct_crimes`` to register records.
 
@@ -632,7 +637,7 @@ def with_repeat_flags(df: DataFrame) -> DataFrame:
     partial aggregation), then joined back to the records.
     """
     keys = ["_name", "_birth", "_place"]
-    df = df.withColumns(identity_columns()).withColumn("has_identity", _has_identity())
+    df = with_identity(df)
     people = df.where("has_identity").groupBy(*keys).agg(F.count("*").alias("_n"), F.count_distinct("crime").alias("distinct_crimes"))
     out = df.join(people, keys, "left").withColumn("repeat_offender_flag", F.coalesce(F.col("_n") > 1, F.lit(False)))
     return out.drop(*keys, "_n")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sieve.functions import parse_date_lenient, strip, whole_number
-from sieve.plans.register import REPEAT_OFFENDER_FLAGS_SQL, _DATE_SQL, _TERM_SQL, register, register_documents, with_repeat_flags
+from sieve.functions import days_between, parse_date_lenient, strip, whole_number
+from sieve.functions.text import MISSING_TOKENS
+from sieve.plans.register import (
+    REPEAT_OFFENDER_FLAGS_SQL, _DATE_SQL, _TERM_SQL, age_band, register, register_documents, typed_columns, with_identity, with_repeat_flags,
+)
 from sieve.session import fresh_dir
 from sieve.sources import read_table
 from sieve.sources.documents import read_documents
@@ -172,3 +175,81 @@ def recidivism_by_occupation_group(spark: SparkSession, root: str) -> DataFrame:
         F.sum("_n").alias("records"), F.sum("_returning").alias("returning_records")
     )
     return out.withColumn("share", F.col("returning_records") / F.col("records"))
+
+
+PAROLE_RATES_SQL = f"""
+WITH r AS (
+  SELECT crime, sex, {_DATE_SQL.format(c="date_of_birth")} AS b, {_DATE_SQL.format(c="sentence_begins")} AS s,
+         {_DATE_SQL.format(c="sentence_expires")} AS e, {_TERM_SQL} AS term FROM captives
+), a AS (SELECT *, CAST(floor(date_diff('day', b, s) / 365) AS INTEGER) AS age, term - date_diff('day', s, e) AS early
+         FROM r WHERE term IS NOT NULL AND date_diff('day', s, e) >= 0),
+c AS (SELECT early, unnest(['crime', 'sex', 'age_band']) AS dimension,
+             unnest([crime, sex, CASE WHEN age IS NULL THEN NULL WHEN age < 18 THEN 'under 18' WHEN age < 31 THEN '18-30'
+                                      WHEN age < 46 THEN '31-45' WHEN age < 61 THEN '46-60' ELSE 'over 60' END]) AS group_value FROM a)
+SELECT dimension, group_value, count(*) AS records, count(*) FILTER (WHERE early > 0) AS early_records,
+       count(*) FILTER (WHERE early > 0) / count(*) AS share, avg(early) FILTER (WHERE early > 0) AS mean_days_early
+FROM c WHERE group_value IS NOT NULL AND group_value NOT IN ('n.a', 'n.a.') GROUP BY 1, 2
+"""
+
+
+def parole_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sentences that ended before their full term, per crime, sex and age band, and by how many days."""
+    df = register(spark, root, ["crime", "sex", "date_of_birth", "sentence_begins", "sentence_expires", "prison_term_day"])
+    df = df.withColumns({k: v for k, v in typed_columns().items() if k != "_ransom"})
+    served = days_between(F.col("_begin"), F.col("_expiry"))
+    age = F.floor(days_between(F.col("_birth"), F.col("_begin")) / F.lit(365)).cast("int")
+    values = {"crime": F.col("crime"), "sex": F.col("sex"), "age_band": age_band(age)}
+    cells = F.array(*[F.struct(F.lit(c).alias("dimension"), v.alias("group_value")) for c, v in values.items()])
+    used = df.where((served >= 0) & F.col("_term").isNotNull()).select((F.col("_term") - served).alias("early"), F.explode(cells).alias("c"))
+    used = used.select("early", "c.*").where(F.col("group_value").isNotNull() & ~F.col("group_value").isin(*MISSING_TOKENS))
+    early = F.col("early") > 0
+    out = used.groupBy("dimension", "group_value").agg(
+        F.count("*").alias("records"), F.count_if(early).alias("early_records"), F.avg(F.when(early, F.col("early"))).alias("mean_days_early")
+    )
+    share = (F.col("early_records") / F.col("records")).alias("share")
+    return out.select("dimension", "group_value", "records", "early_records", share, "mean_days_early")
+
+
+def releases(df: DataFrame) -> DataFrame:
+    """Releases of identified persons: ``crime``, days ``t`` until the person's next sentence, ``returned``, and their number ``n``.
+
+    Without a later sentence, ``t`` runs to the last sentence of the register.
+    Sentences and releases of a person are read backwards in time, so that a
+    release sees the sentence that follows it. Both are first counted per
+    date, which bounds what any person adds.
+    """
+    person = ["_name", "_birth", "_place"]
+    dated = df.withColumns({"begin": parse_date_lenient("sentence_begins"), "expiry": parse_date_lenient("sentence_expires")})
+    end = dated.agg(F.max("begin").alias("end"))
+    known = with_identity(dated).where("has_identity")
+    starts = known.where(F.col("begin").isNotNull()).groupBy(*person, F.col("begin").alias("date")).agg(F.count("*").alias("sentences"))
+    later = F.lead("date").over(Window.partitionBy(*person).orderBy("date"))
+    starts = starts.withColumn("start", F.struct("date", "sentences", later.alias("later")))
+    freed = known.crossJoin(F.broadcast(end)).where("crime is not null and begin <= expiry and expiry <= end")  # one row
+    freed = freed.groupBy(*person, F.col("expiry").alias("date"), "crime", (F.col("begin") == F.col("expiry")).alias("same_day"), "end").agg(F.count("*").alias("n"))
+    events = starts.drop("sentences").unionByName(freed, allowMissingColumns=True)
+    backwards = Window.partitionBy(*person).orderBy(F.desc("date"), F.col("n").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = events.withColumn("next", F.last("start", ignorenulls=True).over(backwards)).where(F.col("n").isNotNull())
+    # a sentence that ended on its first day doesn't follow itself
+    itself = F.col("same_day") & (F.col("next.date") == F.col("date")) & (F.col("next.sentences") == 1)
+    back = F.when(itself, F.col("next.later")).otherwise(F.col("next.date"))
+    return seen.select("crime", F.datediff(F.coalesce(back, "end"), "date").alias("t"), back.isNotNull().alias("returned"), "n")
+
+
+def reoffence_timing(spark: SparkSession, root: str, years: tuple[int, ...] = (1, 2, 5)) -> DataFrame:
+    """Share of released offenders who return within some years, per crime.
+
+    Releases near the end of the register can't show a late return; the
+    share is the product-limit estimate, in which each release counts only for as
+    long as it was observed.
+    """
+    df = register(spark, root, ["name", "date_of_birth", "place_of_birth", "crime", "sentence_begins", "sentence_expires"])
+    per_day = releases(df).groupBy("crime", "t").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("returned"), F.col("n")).otherwise(0)).alias("d"))
+    observed = F.sum("n").over(Window.partitionBy("crime").orderBy(F.desc("t")))
+    staying = per_day.withColumn("stay", 1 - F.col("d") / observed)
+    spans = staying.withColumn("years", F.explode(F.array(*map(F.lit, years)))).withColumn("within", F.col("t") <= 365 * F.col("years"))
+    return spans.groupBy("crime", "years").agg(
+        F.sum("n").alias("releases"),
+        F.sum(F.when(F.col("within"), F.col("d")).otherwise(0)).alias("returns"),
+        (1 - F.product(F.when(F.col("within"), F.col("stay")).otherwise(1.0))).alias("return_share"),
+    )

@@ -2,10 +2,11 @@
 
 import datetime as dt
 import os
+from collections import Counter, defaultdict
 
 import pytest
 
-from sieve.plans import climate, esg_checks, forecasts, inventory, register, sentences
+from sieve.plans import climate, esg, esg_checks, forecasts, inventory, planet_merge, register, sentences
 from sieve.sources.schemas import REGISTER_COLUMNS
 from tests.oracle import assert_same
 
@@ -16,6 +17,9 @@ STATED = {
     sentences.sentencing_disparity: sentences.SENTENCING_DISPARITY_SQL,
     sentences.crime_mix_by_year: sentences.CRIME_MIX_BY_YEAR_SQL,
     sentences.recidivism_by_occupation_group: sentences.RECIDIVISM_BY_OCCUPATION_GROUP_SQL,
+    esg_checks.net_zero_outlook: esg_checks.NET_ZERO_OUTLOOK_SQL,
+    sentences.parole_rates: sentences.PAROLE_RATES_SQL,
+    planet_merge.planet_catalogue_conflicts: planet_merge.PLANET_CATALOGUE_CONFLICTS_SQL,
     forecasts.station_availability: forecasts.STATION_AVAILABILITY_SQL,
     register.recidivism_by_literacy: register.RECIDIVISM_BY_LITERACY_SQL,
 }
@@ -142,3 +146,116 @@ def test_regions_are_those_of_the_exported_documents(spark, data_dir, tables):
         overall = sum(u[2] == r.crime for u in used) / len(used)
         assert r.records == used.count(tuple(r[:3])) and r.region_share == pytest.approx(r.records / in_region)
         assert r.overall_share == pytest.approx(overall) and r.ratio == pytest.approx(r.region_share / overall)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_compliance_report_restates_its_parts_in_one_pass(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    report = esg.compliance_report(spark, root)
+    rows = {r.industry: r for r in report.collect()}
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+    parts = {
+        esg.firms_per_industry: ("companies", "companies"), esg.noncompliance_rate_by_industry: ("no_rate", "no_rate"),
+        esg.industry_env_means: ("mean_environment_score", "mean_environment_score"), esg.industry_governance_zscores: ("z_score", "governance_z_score"),
+    }
+    for job, (own, name) in parts.items():
+        assert {r.industry: pytest.approx(r[own]) for r in job(spark, root).collect()} == {i: r[name] for i, r in rows.items()}
+    assert {r.industry for r in esg.worst_half_industries(spark, root).collect()} == {i for i, r in rows.items() if r.worst_half}
+
+
+def test_failed_checks_are_those_with_findings(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    years = {name: defaultdict(set) for name in esg_checks.CHECKS}
+    for name, job in esg_checks.CHECKS.items():
+        for r in job(spark, root).collect():
+            years[name][r.company_id].add(r.year)
+    rows = esg_checks.audit_companies(spark, root).collect()
+    assert {r.company_id for r in rows} == set().union(*years.values())
+    for r in rows:
+        assert [r[name] for name in years] == [len(found[r.company_id]) for found in years.values()]
+        assert r.failed_checks == sum(r[name] > 0 for name in years)
+
+
+def plain_return_shares(rows, years=(1, 2, 5)):
+    """Releases and returns one by one; rows are (person, crime, begin, expiry)."""
+    end, seen = max(r[2] for r in rows if r[2]), defaultdict(list)
+    for k, (person, crime, begin, expiry) in enumerate(rows):
+        if person and crime and begin and expiry and begin <= expiry <= end:
+            later = [r[2] for j, r in enumerate(rows) if j != k and r[0] == person and r[2] and r[2] >= expiry]
+            seen[crime].append(((min(later, default=end) - expiry).days, bool(later)))
+    out = {}
+    for crime, found in seen.items():
+        for y in years:
+            stay = 1.0
+            for t in {t for t, back in found if back and t <= 365 * y}:
+                stay *= 1 - found.count((t, True)) / sum(u >= t for u, _ in found)
+            out[crime, y] = (len(found), sum(back and t <= 365 * y for t, back in found), pytest.approx(1 - stay))
+    return out
+
+
+def test_returns_are_found_backwards_in_time(spark, tmp_path):
+    # made-up records: several sentences of a person, some of a single day, some on the day of another's end
+    rows, day = [], lambda n: dt.date(1930, 1, 1) + dt.timedelta(n)
+    for k in range(240):
+        begin = k * k * 7 % 2600
+        rows.append((f"p{k % 40}" if k % 17 else None, ["theft", "arson", None][k % 5 // 2], day(begin), day(begin + [0, 0, 90, 400][k % 4])))
+    rows += [("p1", "theft", rows[1][3], rows[1][3]), ("q", "theft", day(5), day(5)), ("r", "theft", day(6), day(6)), ("r", "theft", day(6), day(6))]
+    fields = lambda p, c, b, e: {"name": p, "date_of_birth": "1900-01-01", "place_of_birth": "x", "crime": c, "sentence_begins": str(b), "sentence_expires": str(e)}
+    save_register(spark, tmp_path, [fields(*r) for r in rows])
+    found = {(r.crime, r.years): (r.releases, r.returns, r.return_share) for r in sentences.reoffence_timing(spark, str(tmp_path)).collect()}
+    assert found == plain_return_shares(rows)
+
+
+def test_gaps_of_a_daily_series_lie_on_a_line(spark, tmp_path):
+    rows = [("2024-01-01 05:00:00", "a", 1.0, None, 2.0), ("2024-01-01 06:00:00", "a", 3.0, None, 2.0), ("2024-01-05 00:00:00", "a", 10.0, 5.0, None)]
+    rows += [rows[0], ("2024-01-03 00:00:00", "a", float("nan"), 1.0, None), ("x", "a", 9.0, 9.0, 9.0), ("2024-01-09 00:00:00", "b", None, None, None)]
+    save(spark, tmp_path, "climate_obs", rows, "time string, location string, temperature double, humidity double, wind_speed double")
+    found = [(r.location, r.date.day, *r[2:]) for r in climate.daily_climate_series(spark, str(tmp_path)).sort("location", "date").collect()]
+    assert found == [
+        ("a", 1, 2, 2.0, None, 2.0), ("a", 2, 0, 4.0, None, None), ("a", 3, 1, 6.0, 1.0, None), ("a", 4, 0, 8.0, 3.0, None),
+        ("a", 5, 1, 10.0, 5.0, None), ("b", 9, 1, None, None, None),
+    ]
+
+
+def test_master_catalogue_takes_agreeing_values_only(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    a = {r.exoplanet_name: r for r in planet_merge.catalogue_a(spark, root).collect()}
+    b = defaultdict(list)
+    for r in planet_merge.catalogue_b(spark, root).collect():
+        b[r.exoplanet_name].append(r)
+    least = {"planet_radius_earth_units": 1e-300, "distance_light_years": 1e-300, "host_star_temperature_K": 500}
+    valid = lambda c, v: v is not None and v == v and (c != "detection_method" or v != "Unknown") and (c not in least or v >= least[c])
+    rows = planet_merge.planet_master_catalogue(spark, root).collect()
+    assert Counter(r.exoplanet_name for r in rows) == Counter({*a, *b})
+    for r in rows:
+        name, taken = r.exoplanet_name, []
+        for c in planet_merge.UNION_COLUMNS[1:]:
+            want = a[name][c] if name in a and c in a[name] and valid(c, a[name][c]) else None
+            others = {o[c] for o in b[name] if c in o and valid(c, o[c])}
+            if want is None and len(others) == 1:
+                want = others.pop()
+                taken.append(c)
+            assert r[c] == want
+        assert r.from_b == sorted(taken)
+
+
+def test_convergence_compares_with_the_latest_forecast(spark, data_dir):
+    from sieve.streaming.forecasts import latest_candidates
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = [(r.station, r.time, *r.v) for r in latest_candidates(spark.read.parquet(f"{root}/forecast_messages.parquet")).collect()]
+    final = {}
+    for r in rows:
+        final[r[:2]] = max(final.get(r[:2], r), r, key=lambda x: x[2:5])
+    leads = defaultdict(list)
+    for r in rows:
+        last = final[r[:2]]
+        if r[2] < last[2] and r[2] <= r[1]:
+            leads[(r[1] - r[2]) // dt.timedelta(hours=1)].append((r, last))
+    found = {r.lead_hours: r for r in forecasts.forecast_convergence(spark, root).collect()}
+    assert {k: len(v) for k, v in leads.items()} == {k: r.forecasts for k, r in found.items()}
+    for k, pairs in leads.items():
+        for at, name in ((5, "cloud_cover_change"), (6, "wind_speed_change")):
+            gaps = [abs(a[at] - b[at]) for a, b in pairs if a[at] is not None and b[at] is not None]
+            assert found[k][name] == (pytest.approx(sum(gaps) / len(gaps)) if gaps else None)
