@@ -111,7 +111,8 @@ def mix(
     of the document's sources in ``source_sizes`` and ``targets``.
     """
     spark = documents.sparkSession
-    sized = Staging(spark, "mixture").keep(
+    staging = Staging(spark, "mixture")
+    sized = staging.keep(
         documents.select(
             F.col(doc_id).alias("id"),
             F.xxhash64(doc_id, text).alias("key"),
@@ -136,10 +137,11 @@ def mix(
             done += flow[p, s]
             ends.append((s, done))
         own = members[p]
-        plan.append((p, float(size), done, ends, [sizes[s] for s in own], [quotas[s] for s in own]))
+        laps = min(repeats, int((done + 1e-3) // size)) if size else 0
+        plan.append((p, float(size), done, laps, max(0.0, done - laps * size), ends, [sizes[s] for s in own], [quotas[s] for s in own]))
     plan = spark.createDataFrame(
         plan,
-        "pattern string, capacity double, flow double, ends array<struct<source: string, end: double>>, "
+        "pattern string, capacity double, flow double, laps int, rest double, ends array<struct<source: string, end: double>>, "
         "source_sizes array<long>, targets array<double>",
     )
     slot = F.shiftrightunsigned("draw", 52)
@@ -150,25 +152,58 @@ def mix(
         .agg(F.sum("size").alias("slot_size"))
         .select("pattern", "slot", F.coalesce(F.sum("slot_size").over(earlier), F.lit(0)).alias("before"))
     )
-    middle = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size") / 2
-    copies = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda k: F.col("middle") + k * F.col("capacity")),
-        lambda at: (at < F.col("flow")) & (F.col("size") > 0),
+    end = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)) + F.col("size")
+    placed = staging.keep(
+        sized.withColumn("slot", slot).join(slots, ["pattern", "slot"]).withColumn("end", end)
+        .withColumn("row", F.monotonically_increasing_id()).select("pattern", "row", "id", "key", "sources", "size", "end")
+    ).join(plan, "pattern")
+    drawn = (F.col("size") > 0) & (F.col("end") <= F.col("rest") + 1e-3)
+    last = _fillers(placed.withColumn("drawn", drawn)).withColumn("fills", F.lit(True))
+    out = placed.join(last, "row", "left").withColumn("fills", F.coalesce("fills", F.lit(False)))
+    # where each copy stands in what flows to the sources, one after the other
+    middle = F.col("end") - F.col("size") / 2
+    laps = F.transform(F.filter(F.sequence(F.lit(1), F.lit(repeats)), lambda k: k <= F.col("laps")), lambda k: middle + (k - 1) * F.col("capacity"))
+    more = F.when(drawn, F.array(middle + F.col("laps") * F.col("capacity"))).when(F.col("fills"), F.array(F.col("flow") - 0.5))
+    copies = F.when(F.col("size") > 0, F.concat(laps, F.coalesce(more, F.array().cast("array<double>")))).otherwise(F.array().cast("array<double>"))
+    return out.withColumn(
+        "taken_for", F.transform(copies, lambda at: F.filter("ends", lambda end: at < end["end"])[0]["source"])
+    ).select(
+        "id", "key", "sources", "size", (F.col("size") * F.size("taken_for")).alias("taken"), "taken_for", "source_sizes", "targets",
     )
-    return (
-        sized.withColumn("slot", slot)
-        .join(slots, ["pattern", "slot"])
-        .withColumn("middle", middle)
-        .join(plan, "pattern")
-        .withColumn(
-            "taken_for",
-            F.transform(copies, lambda at: F.filter("ends", lambda end: at < end["end"])[0]["source"]),
-        )
-        .select(
-            "id", "key", "sources", "size", (F.col("size") * F.size("taken_for")).alias("taken"), "taken_for",
-            "source_sizes", "targets",
+
+
+#: Documents of about one size (a power of two) among which those that fill a gap are chosen.
+CHOICES = 4
+
+
+def _fillers(placed: DataFrame) -> DataFrame:
+    """``row`` of further documents that bring each pattern's words nearest to its share.
+
+    Documents drawn whole leave a gap smaller than the next one. The largest
+    that fit go in first, and at the end the smallest left if it overshoots by less than
+    it closes. A few documents of each size are enough to choose from.
+    """
+    filled = F.coalesce(F.max(F.when(F.col("drawn"), F.col("end"))), F.lit(0))
+    gaps = placed.groupBy("pattern").agg((F.max("rest") - filled).alias("gap")).where("gap >= 0.5")
+    open_ = placed.where("size > 0 and not drawn").select("pattern", "row", "size", "end", "key").join(gaps, "pattern")
+    order = Window.partitionBy("pattern", F.floor(F.log2("size"))).orderBy("end", "key", "row")
+    some = open_.where("size < 2 * gap").withColumn("at", F.row_number().over(order)).where(F.col("at") <= CHOICES)
+    listed = some.groupBy("pattern").agg(F.max("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "end", "key", "row")), False).alias("choices"))
+    start = F.struct(F.col("gap").cast("double").alias("gap"), F.array().cast("array<bigint>").alias("rows"), F.lit(None).cast("struct<size: bigint, row: bigint>").alias("least"))
+
+    def take(so_far: Column, one: Column) -> Column:
+        fits = one["size"] <= so_far["gap"]
+        return F.struct(
+            F.when(fits, so_far["gap"] - one["size"]).otherwise(so_far["gap"]).alias("gap"),
+            F.when(fits, F.array_append(so_far["rows"], one["row"])).otherwise(so_far["rows"]).alias("rows"),
+            F.when(fits, so_far["least"]).otherwise(F.struct(one["size"].alias("size"), one["row"].alias("row"))).alias("least"),
         )
-    )
+
+    def end(found: Column) -> Column:
+        closer = F.coalesce(found["least"]["size"] < 2 * found["gap"], F.lit(False))
+        return F.when(closer, F.array_append(found["rows"], found["least"]["row"])).otherwise(found["rows"])
+
+    return listed.select(F.explode(F.aggregate("choices", start, take, end)).alias("row"))
 
 
 def mixed_copies(documents: DataFrame, sources: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -271,3 +271,25 @@ def test_very_small_and_large_vectors_end_and_link(spark):
     rows = [(1, [1e-200] * 4, 0), (2, [1e-200] * 3 + [1.1e-200], 0), (3, [1e200] * 4, 0), (4, [1.0, -1.0, 1.0, -1.0], 0)]
     got = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {r.id: (r.n_links, r.component) for r in got.collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4)}
+
+
+def test_each_source_comes_near_its_target(spark):
+    from pyspark.sql import functions as F
+
+    # made-up sources: many short texts, few long ones, and one text alone
+    rng = random.Random(2)
+    sizes = [("a", rng.randint(1, 300)) for _ in range(400)] + [("b", rng.randint(1, 900)) for _ in range(12)] + [("c", n) for n in (2000, 900, 70, 60, 5)] + [("d", 50)]
+    rows = [(k, "w " * n, s) for k, (s, n) in enumerate(sizes)]
+    mixed = mixture.mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4), F.array("source")).collect()
+    taken, target = {}, {}
+    for r in mixed:
+        assert r.taken in (0, r.size, 2 * r.size) and len(r.taken_for) * r.size == r.taken and set(r.taken_for) <= set(r.sources)
+        taken[r.sources[0]] = taken.get(r.sources[0], 0) + r.taken
+        target[r.sources[0]] = r.targets[0]
+    assert abs(taken["a"] - target["a"]) <= 2 and abs(taken["b"] - target["b"]) <= 0.03 * target["b"]
+    # no choice of whole texts comes nearer by more than the least of them
+    own = [n for s, n in sizes if s == "c"]
+    sums = {0}
+    for n in own:
+        sums = {t + k * n for t in sums for k in (0, 1, 2)}
+    assert abs(taken["c"] - target["c"]) <= min(abs(t - target["c"]) for t in sums) + 70
