@@ -185,7 +185,8 @@ def _fillers(placed: DataFrame) -> DataFrame:
     """
     filled = F.coalesce(F.max(F.when(F.col("drawn"), F.col("end"))), F.lit(0))
     gaps = placed.groupBy("pattern").agg((F.max("rest") - filled).alias("gap")).where("gap >= 0.5")
-    open_ = placed.where("size > 0 and not drawn").select("pattern", "row", "size", "end", "key").join(gaps, "pattern")
+    # a row per pattern, all of which the plan holds already
+    open_ = placed.where("size > 0 and not drawn").select("pattern", "row", "size", "end", "key").join(F.broadcast(gaps), "pattern")
     order = Window.partitionBy("pattern", F.floor(F.log2("size"))).orderBy("end", "key", "row")
     some = open_.where("size < 2 * gap").withColumn("at", F.row_number().over(order)).where(F.col("at") <= CHOICES)
     listed = some.groupBy("pattern").agg(F.max("gap").alias("gap"), F.sort_array(F.collect_list(F.struct("size", "end", "key", "row")), False).alias("choices"))
