@@ -156,7 +156,7 @@ def mix(
     placed = staging.keep(
         sized.withColumn("slot", slot).join(slots, ["pattern", "slot"]).withColumn("end", end)
         .withColumn("row", F.monotonically_increasing_id()).select("pattern", "row", "id", "key", "sources", "size", "end")
-    ).join(plan, "pattern")
+    ).join(F.broadcast(plan), "pattern")
     drawn = (F.col("size") > 0) & (F.col("end") <= F.col("rest") + 1e-3)
     last = _fillers(placed.withColumn("drawn", drawn)).withColumn("fills", F.lit(True))
     out = placed.join(last, "row", "left").withColumn("fills", F.coalesce("fills", F.lit(False)))
