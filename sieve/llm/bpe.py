@@ -277,7 +277,8 @@ def encoded(documents: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id"
     """``id`` and ``tokens`` (list of token ids) of every row.
 
     Null and empty texts have no tokens. Null ids and repeated rows stay; other
-    columns are ignored. Texts of any length are encoded whole.
+    columns are ignored. Texts of any length are encoded whole. Characters that
+    Python's Unicode tables don't know yet count as neither letters nor digits.
     """
     encoder = Encoder(vocabulary)
 
