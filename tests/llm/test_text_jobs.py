@@ -143,6 +143,13 @@ def test_lines_are_kept_once(documents):
     assert len(lines) == len({" ".join(words(x)) for x in lines})
 
 
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "the same line\nand one more", "a", "b"), (2, "The same line!", "c", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _key string, _stays string")
+    left = fuzzy_lines.without_repeated_lines(documents).sort("doc_id").collect()
+    assert [tuple(r) for r in left] == [rows[0], (2, "", "c", None)]
+
+
 def test_lines_of_any_length_have_a_simhash(spark):
     from pyspark.sql import functions as F
 
