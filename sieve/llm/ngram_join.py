@@ -248,15 +248,10 @@ def one_per_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
     All columns stay. Rows that agree in id and text count as copies.
     """
-    key = F.xxhash64(doc_id, text)
+    own = "_" * max(map(len, documents.columns)) + "key"  # a name that no column of the documents has
     first = ngram_links(documents, doc_id, text).groupBy("key").agg(F.max(F.col("row") == F.col("component_row")).alias("stays"))
-    gone = first.where("not stays").select(F.col("key").alias("_gone"))
-    return (
-        documents.withColumn("_key", key)
-        .join(gone, F.col("_key") == F.col("_gone"), "left_anti")
-        .dropDuplicates(["_key"])
-        .drop("_key")
-    )
+    gone = first.where("not stays").select(F.col("key").alias(own))
+    return documents.withColumn(own, F.xxhash64(doc_id, text)).join(gone, own, "left_anti").dropDuplicates([own]).select(*documents.columns)
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,13 @@ def test_near_duplicates_match_brute_force(documents):
     assert sum(r.text == BASE or (r.text or "").startswith("w0x0 other") for r in kept.collect()) == 1
 
 
+def test_one_per_group_keeps_columns_of_any_name(spark):
+    rows = [(1, BASE, "a", "b"), (2, BASE, "c", None), (3, "another text", None, "d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, _key string, _gone string")
+    left = ngram_join.one_per_group(documents).sort("doc_id").collect()
+    assert [tuple(r) for r in left] == [rows[0], rows[2]]
+
+
 def test_benchmark_hits(spark, documents):
     items = [(1, " ".join(BASE.split()[20:40])), (2, "short"), (3, None), (4, "!"), (5, "nowhere to be found")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
