@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 #: Stands for a missing value in staged files, where an empty text must stay one.
 STAGED_NULL = "\u2400"
 
+#: Most rows in a staged file. One task reads a whole file where texts may hold line breaks.
+STAGED_ROWS = 500_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """UTF-8 CSV with a header; an empty field is missing, and quoted text may hold line breaks."""
@@ -46,9 +49,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null: str = "")
     """CSV with a header, replacing the last copy by default.
 
     Text keeps its surrounding spaces, and quotes are doubled as ``read_csv`` expects.
-    ``null`` is written for missing values.
+    ``null`` is written for missing values. No file has more than ``STAGED_ROWS`` rows.
     """
     writer = df.write.mode(mode).option("header", True).option("escape", '"').option("nullValue", null)
+    writer = writer.option("maxRecordsPerFile", STAGED_ROWS)
     writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 

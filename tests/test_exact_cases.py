@@ -77,3 +77,13 @@ def test_staged_and_written_csv_keep_every_text(spark, scratch):
     assert [r.text for r in loaded.sort("id").collect()] == texts
     back = read_csv(spark, write_csv(table, f"{scratch}/csv"), table.schema).sort("id").collect()
     assert [r.text for r in back] == [t or None for t in texts]
+
+
+def test_no_task_reads_a_large_staged_file(spark, scratch, monkeypatch):
+    from sieve.sources import files
+
+    monkeypatch.setattr(files, "STAGED_ROWS", 100)
+    table = spark.range(1000).selectExpr("id", "concat('line', char(10), id) as text").coalesce(1)
+    loaded = files.stage_and_load(table, f"{scratch}/split", f"{scratch}/split_table", table.schema)
+    assert len(loaded.inputFiles()) == 10
+    assert sorted(map(tuple, loaded.collect())) == [(k, f"line\n{k}") for k in range(1000)]
