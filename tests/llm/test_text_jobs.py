@@ -129,6 +129,12 @@ def test_all_similar_lines_of_a_crowded_place_are_linked(spark):
     assert len(parts) == 56 + 12 and len(set(parts.values())) == 1 + 3
 
 
+def test_a_line_that_occurs_often_meets_another_once(spark):
+    # made up for the test: two lines that are not similar, each 50 times at the same place
+    lines = spark.createDataFrame([(k % 2, 7) for k in range(100)], "line long, place long")
+    assert [tuple(r) for r in fuzzy_lines._to_least(lines, Staging(spark, "often-test")).collect()] == [(1, 7, 0)]
+
+
 def test_edited_lines_are_found(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
