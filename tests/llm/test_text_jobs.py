@@ -1,5 +1,6 @@
 """Each operator against a plain version of its definition, on small tables with odd rows."""
 
+import glob
 import hashlib
 import random
 import re
@@ -12,6 +13,7 @@ from sieve.llm import chat_format, toxicity, vector_links
 from sieve.llm.components import components
 from sieve.llm.staging import Staging
 from sieve.llm.toxicity import maximal_segments
+from sieve.session import work_root
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 BASE = " ".join(f"w{i * i % 97}x{i}" for i in range(120))
@@ -99,6 +101,15 @@ def test_repeated_spans_match_brute_force(documents):
     assert sorted(got) == sorted(want)
 
 
+def test_repeated_spans_leave_only_spans_on_disk(spark, documents):
+    root = work_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/repeated-spans-*"))
+    assert repeated_spans.repeated_spans(documents).count() == len(TEXTS)
+    (own,) = set(glob.glob(f"{root}/repeated-spans-*")) - before
+    left = [spark.read.parquet(path).columns for path in sorted(glob.glob(f"{own}/*"))]
+    assert left == [["key", "low", "high"], ["key", "start"]]
+
+
 def test_simhashes_within_two_bits_are_linked(spark):
     rng = random.Random(5)
     marks = [rng.getrandbits(63) for _ in range(40)]
