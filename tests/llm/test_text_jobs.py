@@ -160,6 +160,25 @@ def test_edited_lines_are_found(spark):
     assert len(pairs) <= stay <= 1.05 * len(pairs)
 
 
+def test_long_lines_are_compared_by_pieces(spark):
+    from pyspark.sql import functions as F
+
+    # made up for the test: copies with every twelfth word replaced, runs of one word of other lengths, and unrelated words
+    rng = random.Random(5)
+    text = lambda n: ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n)]
+    rows = []
+    for n in (0, 30, 400, 900):
+        a = text(n)
+        rows.append((" ".join(a), " ".join(w if k % 12 else "xyz" for k, w in enumerate(a)), True))
+        rows.append((" ".join(a), " ".join(text(n)), n == 0))
+    rows.append(("one " * 900 + "other " * 900, "one " * 700 + "other " * 900, True))
+    pairs = spark.createDataFrame(rows, "words string, other string, similar boolean")
+    most = fuzzy_lines._allowed(0.8, F.length("words"), F.length("other"))
+    near = fuzzy_lines._near_by_pieces(F.col("words"), F.col("other"), most)
+    exact = F.levenshtein("words", "other") <= most
+    assert all(r.near == r.exact == r.similar for r in pairs.select("similar", near.alias("near"), exact.alias("exact")).collect())
+
+
 def test_lines_are_kept_once(documents):
     left = fuzzy_lines.without_repeated_lines(documents)
     assert left.columns == documents.columns and left.count() == len(TEXTS)
