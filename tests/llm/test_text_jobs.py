@@ -140,6 +140,19 @@ def test_all_similar_lines_of_a_crowded_place_are_linked(spark):
     assert len(parts) == 56 + 12 and len(set(parts.values())) == 1 + 3
 
 
+def test_links_found_spare_comparisons(spark, monkeypatch):
+    # made up for the test: the least line of the place is like no other, and the others are like each other
+    monkeypatch.setattr(fuzzy_lines, "_MANY", 100)
+    compared, similar = [], fuzzy_lines._similar
+    monkeypatch.setattr(fuzzy_lines, "_similar", lambda found, *a, **b: compared.append(found.count()) or similar(found, *a, **b))
+    texts = ["z" * 40] + ["a" * 40 + end for end in "bcdefghijklmnopqrstuvwxy"]
+    lines = spark.createDataFrame([(k, t, 5) for k, t in enumerate(texts)], "line long, words string, place long")
+    staging = Staging(spark, "spared-test")
+    links = fuzzy_lines._links(lines.select("line", "words"), lines.select("line", "place"), 0.8, staging)
+    assert {r.id: r.component for r in components(links, staging).collect()} == dict.fromkeys(range(1, 25), 1)
+    assert sum(compared) < 100  # of 24 * 25 / 2 pairs
+
+
 def test_a_line_that_occurs_often_meets_another_once(spark):
     # made up for the test: two lines that are not similar, each 50 times at the same place
     lines = spark.createDataFrame([(k % 2, 7) for k in range(100)], "line long, place long")
